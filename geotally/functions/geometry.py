@@ -188,6 +188,11 @@ def intersection_area(a, b) -> Column:
     return F.call_function("gt_intersection_area", _col(a), _col(b))
 
 
+def jts_area(geom) -> Column:
+    """Planar area as JTS computes it (used where a ratio must match a JTS intersection area)."""
+    return F.call_function("gt_area", _col(geom))
+
+
 def simplify_preserve_topology(geom, tolerance: float) -> Column:
     return F.call_function("gt_simplify_preserve_topology", _col(geom), F.lit(float(tolerance)))
 

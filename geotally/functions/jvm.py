@@ -30,6 +30,7 @@ FUNCTIONS = {
     "gt_locate_point": ("LocatePoint", T.IntegerType()),
     "gt_intersects": ("Intersects", T.BooleanType()),
     "gt_intersection_area": ("IntersectionArea", T.DoubleType()),
+    "gt_area": ("Area", T.DoubleType()),
     "gt_simplify_preserve_topology": ("SimplifyPreserveTopology", POLY),
     "gt_reduce_precision": ("ReducePrecision", POLY),
     "gt_is_valid": ("IsValid", T.BooleanType()),

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -137,8 +138,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Objects parsed back from every JSON array document under ``path``."""
+    """Objects parsed back from every JSON array document under ``path``.
+
+    ``schema`` is a DDL column list such as ``"a string, b int"``.
+    """
+    struct = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else None
+    element = struct if struct is not None else spark.createDataFrame([], schema).schema
     docs = spark.read.text(path, wholetext=True).select(
-        F.from_json("value", f"array<{schema}>").alias("rows")
+        F.from_json("value", T.ArrayType(element)).alias("rows")
     )
     return docs.select(F.explode("rows").alias("r")).select("r.*")
