@@ -180,6 +180,16 @@ def locate_point(geom, x, y) -> Column:
     return F.call_function("gt_locate_point", _col(geom), _col(x), _col(y))
 
 
+def pack(geom) -> Column:
+    """The area as compact binary for repeated point queries (see ``locate_packed``)."""
+    return F.call_function("gt_pack", _col(geom))
+
+
+def locate_packed(packed, x, y) -> Column:
+    """``locate_point`` over a packed area; each area is indexed once per task thread."""
+    return F.call_function("gt_locate_packed", _col(packed), _col(x), _col(y))
+
+
 def intersects(a, b) -> Column:
     return F.call_function("gt_intersects", _col(a), _col(b))
 

@@ -28,6 +28,8 @@ POLY = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 # SQL name -> (nested class, return type)
 FUNCTIONS = {
     "gt_locate_point": ("LocatePoint", T.IntegerType()),
+    "gt_pack": ("Pack", T.BinaryType()),
+    "gt_locate_packed": ("LocatePacked", T.IntegerType()),
     "gt_intersects": ("Intersects", T.BooleanType()),
     "gt_intersection_area": ("IntersectionArea", T.DoubleType()),
     "gt_area": ("Area", T.DoubleType()),

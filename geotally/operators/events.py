@@ -22,9 +22,10 @@ POINT = "defendant_address_point"
 
 def case_points(cases: DataFrame) -> DataFrame:
     """Cases with ``x``, ``y`` (NULL unless the point holds two finite numbers) and ``filing_year``."""
-    x = G.point_x(POINT)
-    y = G.point_y(POINT)
-    ok = finite(x) & finite(y)
+    p = F.col(POINT)
+    x = F.try_element_at(p, F.lit(1))
+    y = F.try_element_at(p, F.lit(2))
+    ok = (F.size(p) == 2) & finite(x) & finite(y)
     return cases.select(
         "*",
         F.when(ok, x).alias("x"),

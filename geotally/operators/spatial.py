@@ -31,12 +31,23 @@ def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+_CELL_SIZES: dict[tuple[int, str], float] = {}
+
+
 def choose_cell_size(areas: DataFrame, geom: str = "geom", default: float = 1.0) -> float:
     """Grid cell size near the median bounding-box extent of a layer.
 
     With that size a typical area covers about four cells. One small Spark
-    aggregate; only the single number reaches the driver.
+    aggregate; only the single number reaches the driver. The result is kept
+    per layer plan, so a job that joins the same layer twice asks once.
     """
+    key = (areas._jdf.queryExecution().analyzed().semanticHash(), geom)
+    if key not in _CELL_SIZES:
+        _CELL_SIZES[key] = _median_extent(areas, geom, default)
+    return _CELL_SIZES[key]
+
+
+def _median_extent(areas: DataFrame, geom: str, default: float) -> float:
     xmin, ymin, xmax, ymax = G.bbox(geom)
     extent = F.greatest(xmax - xmin, ymax - ymin)
     row = areas.select(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()
@@ -89,7 +100,8 @@ def locate_points(
     ensure_functions(spark)
     if cell is None:
         cell = choose_cell_size(areas, geom)
-    cells = area_cells(areas, cell, geom, prefix="_a_")
+    packed = areas.withColumn("_a_packed", G.pack(F.col(geom)))
+    cells = area_cells(packed, cell, geom, prefix="_a_").drop(geom)
     keyed = points.where(finite(F.col(x)) & finite(F.col(y))).select(
         "*", _cell(F.col(x), cell).alias("_gx"), _cell(F.col(y), cell).alias("_gy")
     )
@@ -98,12 +110,12 @@ def locate_points(
         (F.col(x) >= F.col("_a_xmin")) & (F.col(x) <= F.col("_a_xmax"))
         & (F.col(y) >= F.col("_a_ymin")) & (F.col(y) <= F.col("_a_ymax"))
     )
-    loc = G.locate_point(F.col(geom), F.col(x), F.col(y))
+    loc = G.locate_packed(F.col("_a_packed"), F.col(x), F.col(y))
     wanted = INTERIOR if where == "interior" else BOUNDARY
     out = joined.where(in_box).where(loc == F.lit(wanted))
-    helpers = ["_gx", "_gy", "_a_xmin", "_a_ymin", "_a_xmax", "_a_ymax", geom]
-    point_cols = [c for c in points.columns]
-    area_cols = [c for c in areas.columns if c not in set(point_cols) | set(helpers)]
+    helpers = {"_gx", "_gy", "_a_xmin", "_a_ymin", "_a_xmax", "_a_ymax", "_a_packed", geom}
+    point_cols = list(points.columns)
+    area_cols = [c for c in areas.columns if c not in set(point_cols) | helpers]
     return out.select(*point_cols, *[c for c in area_cols if c not in on])
 
 

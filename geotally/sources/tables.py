@@ -13,6 +13,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that arrives in fewer splits than the cluster has cores.
+
+    A small file with one or two row groups scans as one or two tasks, and
+    every narrow step after it stays that narrow. Such a scan is round-robined
+    once over all cores; a large table, already split far wider than the
+    cluster, is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).block_groups``."""
 
@@ -20,7 +34,11 @@ class Tables:
         self.spark = spark
         self.dir = tables_dir
 
+    # Fact tables whose rows drive the work; small scans of these are spread over all cores.
+    FACT_TABLES = frozenset({"eviction_cases"})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)
+        df = read_table(self.spark, self.dir, name)
+        return spread(df) if name in self.FACT_TABLES else df
