@@ -13,7 +13,6 @@ from geotally.functions import geometry as G
 from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
 from geotally.operators.spatial import choose_cell_size, finite
-from geotally.plans.publish import materialise
 from geotally.session import fresh_output_dir
 from geotally.sources import geojson as J
 from geotally.sources.tables import Tables
@@ -219,6 +218,35 @@ def detect_srid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect_srid_rows(t.layer_files)
 
 
+def ingest_layer(spark: SparkSession, layer: DataFrame, name: str, out: str) -> DataFrame:
+    """Checks one layer, stores its good rows (reprojected to 4326, boxed, clustered by
+    location) under ``out/stored/name`` and its bad rows with a reason under
+    ``out/quarantine/name``; returns one status row per feature.
+
+    Both outputs are replaced, so rerunning never duplicates rows.
+    """
+    checks = layer.select("*", *structure_checks("geom"))
+    reason = (
+        F.when(F.col("geom").isNull(), F.lit("null geometry"))
+        .when(F.col("srid").isNull() | ~F.col("srid").isin(*IDENTITY_SOURCES), F.lit("unsupported srid"))
+        .when(~F.col("all_closed"), F.lit("ring not closed"))
+        .when(~F.col("rings_long_enough"), F.lit("ring with fewer than four vertices"))
+    )
+    checks.withColumn("reason", reason).write.mode("overwrite").parquet(f"{out}/_checked/{name}")
+    flagged = spark.read.parquet(f"{out}/_checked/{name}")
+    good = flagged.where(F.col("reason").isNull()).select(*layer.columns).withColumn("srid", F.lit(TARGET_SRID))
+    bad = flagged.where(F.col("reason").isNotNull()).select(*layer.columns, "reason")
+    store_layer(good, f"{out}/stored/{name}", mode="overwrite")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+    xmin, ymin, xmax, ymax = G.bbox("geom")
+    return flagged.select(
+        F.lit(name).alias("layer"), F.col("gid").cast("long").alias("gid"),
+        F.when(F.col("reason").isNull(), "stored").otherwise("quarantined").alias("status"),
+        F.when(F.col("reason").isNull(), F.lit(TARGET_SRID)).alias("srid"),
+        xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"),
+    )
+
+
 def load_layers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Ingests the four polygon layers: checks, reprojects to 4326, adds boxes, stores each
     layer clustered by location and quarantines bad rows with a reason.
@@ -229,28 +257,34 @@ def load_layers(spark: SparkSession, tables_dir: str, output: str | None = None)
     t = Tables(spark, tables_dir)
     out = output or fresh_output_dir(spark, "load_layers")
     detect_srid_rows(t.layer_files).write.mode("overwrite").parquet(f"{out}/metadata")
-    reports = []
-    for name in LAYERS:
-        layer = getattr(t, name)
-        checks = layer.select("*", *structure_checks("geom"))
-        reason = (
-            F.when(F.col("geom").isNull(), F.lit("null geometry"))
-            .when(F.col("srid").isNull() | ~F.col("srid").isin(*IDENTITY_SOURCES), F.lit("unsupported srid"))
-            .when(~F.col("all_closed"), F.lit("ring not closed"))
-            .when(~F.col("rings_long_enough"), F.lit("ring with fewer than four vertices"))
-        )
-        flagged = materialise(spark, checks.withColumn("reason", reason), f"{out}/_checked/{name}")
-        good = flagged.where(F.col("reason").isNull()).select(*layer.columns).withColumn("srid", F.lit(TARGET_SRID))
-        bad = flagged.where(F.col("reason").isNotNull()).select(*layer.columns, "reason")
-        store_layer(good, f"{out}/stored/{name}", mode="overwrite")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-        xmin, ymin, xmax, ymax = G.bbox("geom")
-        reports.append(flagged.select(
-            F.lit(name).alias("layer"), F.col("gid").cast("long").alias("gid"),
-            F.when(F.col("reason").isNull(), "stored").otherwise("quarantined").alias("status"),
-            F.when(F.col("reason").isNull(), F.lit(TARGET_SRID)).alias("srid"),
-            xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"),
-        ))
+    reports = [ingest_layer(spark, getattr(t, name), name, out) for name in LAYERS]
+    result = reports[0]
+    for r in reports[1:]:
+        result = result.unionByName(r)
+    return result
+
+
+def load_shapefiles(spark: SparkSession, path: str, srid: int, output: str | None = None,
+                    encoding: str | None = None) -> DataFrame:
+    """Ingests a shapefile, or every shapefile of a folder, as stored layers.
+
+    Each file becomes one layer named after the file, with the SRID given (the
+    code found by :func:`detect_srid` for its metadata document), and goes
+    through the same checks, reprojection, storage and quarantine as
+    :func:`load_layers`.
+    """
+    from geotally.sources.shapefile import read_shapefile
+
+    ensure_functions(spark)
+    out = output or fresh_output_dir(spark, "load_shapefiles")
+    # The files are parsed once, into a table partitioned by layer; each layer is then
+    # ingested from its own partition folder.
+    raw = f"{out}/_raw"
+    read_shapefile(spark, path, encoding=encoding, srid=srid).write.mode("overwrite").partitionBy("layer").parquet(raw)
+    shapes = spark.read.parquet(raw)
+    names = [r["layer"] for r in shapes.select("layer").distinct().orderBy("layer").collect()]
+    reports = [ingest_layer(spark, shapes.where(F.col("layer") == name).drop("layer"), name, out)
+               for name in names]
     result = reports[0]
     for r in reports[1:]:
         result = result.unionByName(r)
