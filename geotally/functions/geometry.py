@@ -11,7 +11,7 @@ geometry's first vertex to keep sums of products small and accurate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,10 +84,11 @@ def _ring_terms(ring: Column, ox: Column, oy: Column) -> Column:
     )
 
 
-def _oriented_terms(geom: Column) -> Column:
-    """Sum over all rings of area and moments, shells counted positive and holes negative,
-    whatever direction each ring runs."""
-    ox, oy = _origin(geom)
+def _oriented_terms(geom: Column, ox: Column | None = None, oy: Column | None = None) -> Column:
+    """Sum over all rings of area and moments about ``(ox, oy)`` (default: the first
+    vertex), shells counted positive and holes negative, whatever direction each ring runs."""
+    if ox is None or oy is None:
+        ox, oy = _origin(geom)
     zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
     def ring_contrib(ring, i):
@@ -108,10 +109,28 @@ def _oriented_terms(geom: Column) -> Column:
     return F.aggregate(per_polygon, zero, add)
 
 
+def ring_signed_area2(ring: Column) -> Column:
+    """Twice the signed area of one ring (negative when it runs clockwise), summed about
+    the ring's own first vertex so that each edge term reads only the ring."""
+    first = F.try_element_at(ring, F.lit(1))
+    ox, oy = first[0], first[1]
+    terms = F.zip_with(ring, _next_vertices(ring),
+                       lambda a, b: (a[0] - ox) * (b[1] - oy) - (b[0] - ox) * (a[1] - oy))
+    return F.aggregate(terms, F.lit(0.0), lambda acc, c: acc + c)
+
+
 def area(geom) -> Column:
     """Planar area: shells minus holes, summed over polygons, independent of ring direction."""
     g = _col(geom)
-    return F.when(g.isNull(), F.lit(None).cast("double")).otherwise(_oriented_terms(g)["a2"] / 2.0)
+
+    def ring_part(ring, i):
+        a2 = F.abs(ring_signed_area2(ring))
+        return F.when(i == 0, a2).otherwise(-a2)
+
+    per_polygon = F.transform(
+        g, lambda poly: F.aggregate(F.transform(poly, ring_part), F.lit(0.0), lambda acc, v: acc + v))
+    total = F.aggregate(per_polygon, F.lit(0.0), lambda acc, v: acc + v)
+    return F.when(g.isNull(), F.lit(None).cast("double")).otherwise(total / 2.0)
 
 
 def centroid(geom) -> tuple[Column, Column]:
@@ -128,6 +147,26 @@ def centroid(geom) -> tuple[Column, Column]:
     return cx, cy
 
 
+def with_centroid(df: DataFrame, geom: str = "geom", x: str = "cx", y: str = "cy") -> DataFrame:
+    """Adds the centroid of :func:`centroid` as columns ``x`` and ``y``.
+
+    The origin and the ring sums are projected once per row and then read by
+    both coordinates, instead of being recomputed inside every edge term.
+    """
+    g = F.col(geom)
+    ox, oy = _origin(g)
+    with_origin = df.withColumn("_c_origin", F.struct(ox.alias("x"), oy.alias("y")))
+    o = F.col("_c_origin")
+    with_terms = with_origin.withColumn("_c_terms", _oriented_terms(g, o["x"], o["y"]))
+    t = F.col("_c_terms")
+    ok = g.isNotNull() & (F.size(g) > 0) & (t["a2"] != 0)
+    return with_terms.select(
+        *[F.col(c) for c in df.columns],
+        F.when(ok, t["mx"] / (t["a2"] * 3.0) + o["x"]).alias(x),
+        F.when(ok, t["my"] / (t["a2"] * 3.0) + o["y"]).alias(y),
+    )
+
+
 def point_x(point) -> Column:
     p = _col(point)
     return F.when(F.size(p) == 2, F.try_element_at(p, F.lit(1)))

@@ -34,12 +34,26 @@ def case_points(cases: DataFrame) -> DataFrame:
     )
 
 
+def located_cases(cases: DataFrame) -> DataFrame:
+    """Cases whose point holds two finite numbers, with ``x``, ``y`` and ``filing_year``.
+
+    ``x`` and ``y`` are plain element reads, so filters that the optimizer
+    pushes into the scan stay small expressions that compile with the stage.
+    """
+    p = F.col(POINT)
+    return (
+        cases.where(F.size(p) == 2)
+        .select("*", F.get(p, 0).alias("x"), F.get(p, 1).alias("y"), F.year("filing_date").alias("filing_year"))
+        .where(finite(F.col("x")) & finite(F.col("y")))
+    )
+
+
 def point_year_counts(cases: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """``(x, y, filing_year, n)``: case rows with a non-NULL address per located point and year.
 
     Repeated case rows all count. Rows with a NULL address or no usable point are left out.
     """
-    pts = case_points(cases).where(F.col(ADDRESS).isNotNull() & F.col("x").isNotNull())
+    pts = located_cases(cases).where(F.col(ADDRESS).isNotNull())
     if years is not None:
         pts = pts.where(F.col("filing_year").between(years[0], years[1]))
     return pts.groupBy("x", "y", "filing_year").agg(F.count(F.lit(1)).alias("n"))
@@ -114,7 +128,7 @@ def locate_cases(cases: DataFrame, areas: DataFrame, *, area_key: str, where: st
     point costs one geometry test; the join back is an equi-join on the exact
     coordinates whose skewed keys adaptive execution splits.
     """
-    pts = case_points(cases).where(F.col("x").isNotNull())
+    pts = located_cases(cases)
     distinct = pts.select("x", "y", *on).distinct()
     located = locate_points(distinct, areas.select(area_key, *on, "geom"), on=on, where=where, cell=cell)
     return pts.join(located, ["x", "y", *on], "inner")

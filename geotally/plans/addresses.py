@@ -112,7 +112,7 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str, rsd: float =
     ensure_functions(spark)
     t = Tables(spark, tables_dir)
     spine = t.county_years.dropDuplicates(["gid", "filing_year"])
-    pts = E.case_points(t.eviction_cases).where(F.col(E.ADDRESS).isNotNull() & F.col("x").isNotNull())
+    pts = E.located_cases(t.eviction_cases).where(F.col(E.ADDRESS).isNotNull())
     distinct = pts.select("x", "y", "filing_year", address_key().alias("address_key")).distinct()
     located = locate_points(distinct, spine.select("gid", "filing_year", "geom"), on=["filing_year"])
     est = located.groupBy("gid", "filing_year").agg(

@@ -60,9 +60,8 @@ def eviction_rate_rows(city_years, cases, block_groups, tracts, census) -> DataF
 
 def eviction_point_rows(county_years, cases, block_groups, tracts, census) -> DataFrame:
     r = rate_rows(county_years, cases, block_groups, tracts, census)
-    cent = county_years.dropDuplicates(["gid", "filing_year"])
-    cx, cy = G.centroid("geom")
-    cent = cent.select("gid", "filing_year", cx.alias("centroid_x"), cy.alias("centroid_y"))
+    cent = G.with_centroid(county_years.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom"),
+                           x="centroid_x", y="centroid_y").drop("geom")
     return r.join(cent, ["gid", "filing_year"], "left").select(
         F.concat(F.col("filing_year").cast("string"), F.col("block_group_name")).alias("id"),
         F.concat(F.lit("Block Group "), F.col("block_group_name")).alias("geog_name"),
@@ -142,8 +141,7 @@ def combined_rows(county_years, cases, block_groups, tracts, census, countyfp: s
             ),
         )
     )
-    cx, cy = G.centroid("geom")
-    base = joined.select(
+    base = G.with_centroid(joined).select(
         "bid",
         F.lit("Block Group").alias("region"),
         R.households("owner_count", "renter_count").alias("n_households"),
@@ -152,8 +150,8 @@ def combined_rows(county_years, cases, block_groups, tracts, census, countyfp: s
         R.renter_rate("owner_count", "renter_count").alias("renter_rate"),
         evictions.alias("evictions"),
         G.reduce_precision(G.simplify_preserve_topology("geom", tolerance), grid).alias("shape"),
-        cx.alias("cx"),
-        cy.alias("cy"),
+        "cx",
+        "cy",
     )
     d = base.select(
         F.lit("d").alias("kind"), F.concat(F.lit("d_"), "bid").alias("feature_id"),
@@ -297,7 +295,7 @@ def geocode_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col(E.POINT).isNotNull() & F.col("x").isNull(), 1)).alias("n_malformed"),
     )
     placed = locate_points(
-        pre.where(F.col("x").isNotNull()).select("x", "y").distinct(),
+        E.located_cases(t.eviction_cases).select("x", "y").distinct(),
         t.block_groups.select("gid", "geom"),
     ).select("x", "y").distinct().withColumn("placed", F.lit(True))
     flagged = pre.join(placed, ["x", "y"], "left")
@@ -322,7 +320,7 @@ def cases_on_borders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case rows whose point lies exactly on a block-group edge or vertex, with the
     number of block groups whose boundary holds it."""
     t = Tables(spark, tables_dir)
-    pts = E.case_points(t.eviction_cases).where(F.col("x").isNotNull())
+    pts = E.located_cases(t.eviction_cases)
     distinct = pts.select("x", "y").distinct()
     touching = locate_points(distinct, t.block_groups.select("gid", "geom"), where="boundary")
     per_point = touching.groupBy("x", "y").agg(F.count(F.lit(1)).cast("int").alias("n_touching"))
@@ -357,9 +355,8 @@ def district_filing_counts(spark: SparkSession, tables_dir: str, first_year: int
     """Filings and distinct addresses per council district and year, by strict containment."""
     t = Tables(spark, tables_dir)
     districts = t.council_districts.select("gid", "district", "geom")
-    pts = E.case_points(t.eviction_cases).where(
-        F.col(E.ADDRESS).isNotNull() & F.col("x").isNotNull()
-        & F.col("filing_year").between(first_year, last_year)
+    pts = E.located_cases(t.eviction_cases).where(
+        F.col(E.ADDRESS).isNotNull() & F.col("filing_year").between(first_year, last_year)
     )
     pre = pts.groupBy("x", "y", "filing_year", E.ADDRESS).agg(F.count(F.lit(1)).alias("n"))
     located = locate_points(pre, districts.select("gid", "geom"))

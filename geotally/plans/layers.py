@@ -33,8 +33,7 @@ def with_area(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area-weighted centroid of every block group."""
     t = Tables(spark, tables_dir)
-    cx, cy = G.centroid("geom")
-    return t.block_groups.select("gid", cx.alias("cx"), cy.alias("cy"))
+    return G.with_centroid(t.block_groups.select("gid", "geom")).select("gid", "cx", "cy")
 
 
 def with_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,10 +60,6 @@ def filter_county(spark: SparkSession, tables_dir: str, countyfp: str = "025") -
 
 # --- validation -------------------------------------------------------------
 
-def _shell_signed_area2(ring):
-    return G._ring_terms(ring, F.lit(0.0), F.lit(0.0))["a2"]
-
-
 def structure_checks(geom: str = "geom") -> list:
     """Structural checks of a geometry column, NULL for a NULL geometry."""
     g = F.col(geom)
@@ -78,12 +73,8 @@ def structure_checks(geom: str = "geom") -> list:
     all_finite = F.forall(
         rings, lambda r: F.forall(r, lambda v: (F.size(v) == 2) & F.forall(v, lambda c: finite(c)))
     )
-    origin_x, origin_y = G._origin(g)
     clockwise = F.size(F.filter(
-        g,
-        lambda p: (F.size(p) > 0)
-        & (G._ring_terms(F.element_at(p, 1), origin_x, origin_y)["a2"] < 0),
-    ))
+        g, lambda p: (F.size(p) > 0) & (G.ring_signed_area2(F.element_at(p, 1)) < 0)))
     return [
         guard(F.size(g)).cast("int").alias("n_polygons"),
         guard(F.size(rings)).cast("int").alias("n_rings"),

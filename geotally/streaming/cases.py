@@ -68,7 +68,7 @@ def start_filing_counts(stream: DataFrame, spine: DataFrame, output: str, checkp
     ensure_functions(spark)
     areas = spine.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom")
     cell = choose_cell_size(areas)
-    pts = E.case_points(stream).where(F.col(E.ADDRESS).isNotNull() & F.col("x").isNotNull())
+    pts = E.located_cases(stream).where(F.col(E.ADDRESS).isNotNull())
     located = locate_points(pts.select("case_no", "x", "y", "filing_year"), areas, on=["filing_year"], cell=cell)
     distinct = located.select("gid", "filing_year", "case_no").dropDuplicates(["gid", "filing_year", "case_no"])
     counts = distinct.groupBy("gid", "filing_year").agg(F.count(F.lit(1)).alias("n_cases"))
