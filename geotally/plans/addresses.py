@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import events as E
 from geotally.operators.spatial import locate_points
+from geotally.session import work_dir
 from geotally.sources.tables import Tables
 
 
@@ -52,7 +53,10 @@ def top_filing_addresses(spark: SparkSession, tables_dir: str, k: int = 100) ->
         F.min("filing_date").alias("first_filing"),
         F.max("filing_date").alias("last_filing"),
     )
-    top = top_k_overall(per_key, "n_cases", k)
+    # The per-key table is read twice (for the k-th value, then for the ranks); saving it
+    # to the checkpoint folder keeps the scan and shuffle of every case row to one pass.
+    work_dir(spark)
+    top = top_k_overall(per_key.checkpoint(), "n_cases", k)
     return top.select("address_key", "n_cases", "n_rows", "first_filing", "last_filing", "rank")
 
 
