@@ -4,11 +4,14 @@ Layout under the table folder::
 
     parts/<id>/year=<y>/...   immutable Parquet data, one folder per filing year
     manifests/<n>.json        version n: the part folder of each year and the batches applied
-    CURRENT                   the number of the current version
 
-A merge rewrites only the filing years it touches, writes a new manifest that
-reuses every untouched year's folder, then replaces ``CURRENT``. Readers see the
-old version until that last step, so a failed merge leaves the table as it was.
+A merge rewrites only the filing years it touches, then commits a new manifest
+that reuses every untouched year's folder. The manifest is written under a
+hidden name and renamed to the next version number in one step; the highest
+number is the current version. Readers see the old version until that rename,
+so a failed merge leaves the table as it was, and a rename that finds the
+number taken (a concurrent writer) fails instead of overwriting. Nothing is
+ever deleted.
 Batch ids recorded in the manifest make re-applying a batch a no-op. The
 ``filing_year`` column is kept inside the files, so any set of part folders
 reads back with the same schema.
@@ -63,12 +66,17 @@ class _Fs:
         finally:
             out.close()
 
-    def replace(self, src: str, dst: str) -> None:
+    def rename_new(self, src: str, dst: str) -> None:
+        """Renames ``src`` to ``dst``, failing when ``dst`` already exists."""
         d = self._Path(dst)
-        if self.fs.exists(d):
-            self.fs.delete(d, False)
-        if not self.fs.rename(self._Path(src), d):
-            raise OSError(f"could not move {src} to {dst}")
+        if self.fs.exists(d) or not self.fs.rename(self._Path(src), d):
+            raise OSError(f"could not move {src} to {dst}: the target exists")
+
+    def names(self, folder: str) -> list[str]:
+        p = self._Path(folder)
+        if not self.fs.exists(p):
+            return []
+        return [st.getPath().getName() for st in self.fs.listStatus(p)]
 
 
 class CaseTable:
@@ -79,10 +87,9 @@ class CaseTable:
 
     # -- versions ----------------------------------------------------------
     def version(self) -> int | None:
-        path = f"{self.root}/CURRENT"
-        if not self.fs.exists(path):
-            return None
-        return int(self.fs.read_text(path).strip())
+        numbers = [int(n[:-5]) for n in self.fs.names(f"{self.root}/manifests")
+                   if n.endswith(".json") and n[:-5].isdigit()]
+        return max(numbers) if numbers else None
 
     def manifest(self, version: int | None = None) -> dict:
         v = self.version() if version is None else version
@@ -98,10 +105,9 @@ class CaseTable:
 
     def _commit(self, manifest: dict) -> None:
         v = manifest["version"]
-        self.fs.write_text(f"{self.root}/manifests/{v}.json", json.dumps(manifest, sort_keys=True))
-        tmp = f"{self.root}/CURRENT.{uuid.uuid4().hex}"
-        self.fs.write_text(tmp, str(v))
-        self.fs.replace(tmp, f"{self.root}/CURRENT")
+        tmp = f"{self.root}/manifests/.{v}.{uuid.uuid4().hex}.tmp"
+        self.fs.write_text(tmp, json.dumps(manifest, sort_keys=True))
+        self.fs.rename_new(tmp, f"{self.root}/manifests/{v}.json")
 
     def _write_years(self, rows: DataFrame) -> dict[str, str]:
         """Writes rows partitioned by year into a fresh part folder; returns year -> folder."""

@@ -212,3 +212,18 @@ def test_overlap_rules(spark, small):
     assert all(v <= 100 + 1e-6 for v in per_bg.values())
     chosen = {r.gid for r in overlay.block_groups_by_district(spark, small).collect()}
     assert chosen == {r.bg_gid for r in shares if r.qualifies}
+
+
+def test_publishing_all_outputs_resumes_without_redoing_finished_ones(spark, small, tmp_path):
+    from geotally.plans import outputs
+
+    root = str(tmp_path / "published")
+    first = {r.output: r.n_records for r in outputs.publish_all_outputs(spark, small, root).collect()}
+    assert len(first) == 9
+    folders = sorted(p.name for p in (tmp_path / "published").iterdir())
+    again = {r.output: r.n_records for r in outputs.publish_all_outputs(spark, small, root).collect()}
+    assert again == first
+    assert sorted(p.name for p in (tmp_path / "published").iterdir()) == folders
+    for name in first:
+        count, folder = (tmp_path / "published" / f"{name}.complete").read_text().split()
+        assert int(count) == first[name] and (tmp_path / "published" / folder).is_dir()
