@@ -5,18 +5,24 @@ serialised rows of each partition into one complete document (header, one
 feature per line with separating commas, footer) inside an Arrow batch
 function, then write the lines with the text sink. Every part file is valid
 JSON on its own, and no partition's rows are ever gathered into one value.
+When exactly one document is wanted, the rows are sorted and written in
+parallel as ordered fragments and one task joins the fragments' bytes.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geotally.sources.files import filesystem
+
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 COLLECTION_HEADER = '{"type":"FeatureCollection","features":['
@@ -67,13 +73,68 @@ def _framer(header: str, footer: str, always: bool):
     return frame
 
 
+def _concatenate(parts: str, target: str, header: str, footer: str):
+    """Streams the part files under ``parts``, in name order, into one document at
+    ``target`` between ``header`` and ``footer``, dropping the separator that
+    precedes the first entry. Bytes are copied as they are; nothing is parsed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            pass
+        fs, root = filesystem(parts)
+        listed = fs.get_file_info(pafs.FileSelector(root))
+        files = sorted(i.path for i in listed
+                       if i.type == pafs.FileType.File and posixpath.basename(i.path).startswith("part-"))
+        out_fs, out_path = filesystem(target)
+        size = 0
+        first = True
+        with out_fs.open_output_stream(out_path) as out:
+            out.write(header.encode("utf-8"))
+            for name in files:
+                with fs.open_input_stream(name) as src:
+                    while chunk := src.read(8 << 20):
+                        if first:
+                            chunk, first = chunk[1:], False
+                        out.write(chunk)
+                        size += len(chunk)
+            out.write(footer.encode("utf-8"))
+        yield pa.RecordBatch.from_pydict({"entry_bytes": [size]})
+
+    return run
+
+
+def _write_single(df: DataFrame, column: str, path: str, header: str, footer: str,
+                  order_by: Sequence[str] | None) -> str:
+    """One document from many tasks: the rows are sorted by a range-partitioned sort
+    and written, each after a separator, as ordered part files in parallel; one
+    task then streams those bytes into ``path/document.json``. Only byte copying
+    is serial; serialising and sorting run on every core."""
+    spark = df.sparkSession
+    fs, _ = filesystem(path)
+    docs = df.where(F.col(column).isNotNull())
+    if order_by:
+        docs = docs.orderBy(*order_by)
+    parts = f"{path.rstrip('/')}/_parts"
+    docs.select(F.concat(F.lit(","), F.col(column)).alias("value")).write.mode("errorifexists").text(parts)
+    spark.range(1, numPartitions=1).mapInArrow(
+        _concatenate(parts, f"{path.rstrip('/')}/document.json", header, footer), "entry_bytes long"
+    ).collect()
+    fs.delete_dir(filesystem(parts)[1])
+    return path
+
+
 def _write_framed(df: DataFrame, column: str, path: str, header: str, footer: str,
                   single: bool, order_by: Sequence[str] | None) -> str:
     spark = df.sparkSession
     docs = df.where(F.col(column).isNotNull())
     if single:
-        # One document: serialised rows move to one writer task (upstream work stays parallel).
-        docs = docs.repartition(1)
+        try:
+            filesystem(path)
+        except (OSError, ValueError):
+            # No Arrow access to this store: the document is written by one Spark task.
+            docs = docs.repartition(1)
+        else:
+            return _write_single(df, column, path, header, footer, order_by)
         if order_by:
             docs = docs.sortWithinPartitions(*order_by)
     elif order_by:

@@ -43,6 +43,7 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DoubleType, Inte
                                StringType, StructField, StructType)
 
 from geotally.functions.geometry import POLY
+from geotally.sources.files import filesystem
 
 # Shape type codes of the ESRI shapefile specification that this reader accepts.
 NULL_SHAPE = 0
@@ -76,12 +77,6 @@ def read_shapefile(spark: SparkSession, path: str, *, encoding: str | None = Non
 
 # --- files -------------------------------------------------------------------
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), os.path.abspath(path)
-
-
 def _sibling(fs: pafs.FileSystem, shp: str, ext: str) -> str | None:
     stem = shp[:-4]
     for candidate in (stem + ext, stem + ext.upper()):
@@ -91,7 +86,7 @@ def _sibling(fs: pafs.FileSystem, shp: str, ext: str) -> str | None:
 
 
 def _list_shapefiles(path: str) -> list[str]:
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
         return [root]
@@ -172,10 +167,9 @@ def _parse_value(field: DbfField, raw: bytes, encoding: str):
     if field.kind in "NF":
         if not text or set(text) <= {"*", "?"}:
             return None
-        value = float(text)
         if isinstance(field.spark_type(), (IntegerType, LongType)):
-            return int(value)
-        return value
+            return int(text) if text.lstrip("+-").isdigit() else int(float(text))
+        return float(text)
     if field.kind == "D":
         if not text.strip("0"):
             return None
@@ -282,7 +276,7 @@ class ShapefileDataSource(DataSource):
 
     def schema(self) -> StructType:
         first = self._files()[0]
-        fs, _ = _filesystem(self.options["path"])
+        fs, _ = filesystem(self.options["path"])
         dbf = _sibling(fs, first, ".dbf")
         fields = _read_dbf_header(fs, dbf)[3] if dbf else []
         return _schema_from_fields(fields)
@@ -300,7 +294,7 @@ class ShapefileReader(DataSourceReader):
         self.files = files
 
     def partitions(self) -> list[ShapefileSplit]:
-        fs, _ = _filesystem(self.path)
+        fs, _ = filesystem(self.path)
         splits = []
         for shp in self.files:
             shx = _sibling(fs, shp, ".shx")
@@ -313,7 +307,7 @@ class ShapefileReader(DataSourceReader):
         return splits
 
     def read(self, split: ShapefileSplit) -> Iterator[pa.RecordBatch]:
-        fs, _ = _filesystem(self.path)
+        fs, _ = filesystem(self.path)
         shx = _sibling(fs, split.shp, ".shx")
         dbf = _sibling(fs, split.shp, ".dbf")
         count = split.stop - split.start

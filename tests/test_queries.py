@@ -198,11 +198,24 @@ def test_feature_collection_documents_round_trip(spark, small, tmp_path):
 def test_empty_selection_gives_empty_collection(spark, small, tmp_path):
     rows = keys.state_features(spark, small, list_name="no such list", output=str(tmp_path / "st"))
     assert rows.count() == 0
-    docs = glob.glob(str(tmp_path / "st" / "document" / "part-*"))
+    docs = [p for p in glob.glob(str(tmp_path / "st" / "document" / "*")) if os.path.isfile(p)]
     parsed = [json.loads(open(p).read()) for p in docs if open(p).read().strip()]
     assert parsed == [{"type": "FeatureCollection", "features": []}]
 
 
+def test_single_document_keeps_order_and_every_row(spark, tmp_path):
+    from geotally.sources import geojson
+
+    rows = spark.range(0, 5000, numPartitions=7).selectExpr(
+        "cast(id as string) as key", "to_json(named_struct('n', id, 'half', id / 2)) as record")
+    path = geojson.write_json_array(rows, str(tmp_path / "doc"), single=True, order_by=["key"])
+    files = [p for p in glob.glob(f"{path}/*") if os.path.isfile(p)]
+    assert [os.path.basename(p) for p in files] == ["document.json"]
+    values = json.loads(open(files[0]).read())
+    assert [v["n"] for v in values] == sorted(range(5000), key=str)
+    assert not os.path.exists(f"{path}/_parts")
+
+
 def test_overlap_rules(spark, small):
     shares = overlay.district_overlap_shares(spark, small).collect()
     per_bg = collections.defaultdict(float)
