@@ -8,9 +8,10 @@ the geometry test sees the hot key more than once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.functions import geometry as G
@@ -34,6 +35,11 @@ def case_points(cases: DataFrame) -> DataFrame:
     )
 
 
+def filed_between(first_year: int, last_year: int) -> Column:
+    """Filing date within the years, as a date range the Parquet scan can use to skip row groups."""
+    return F.col("filing_date").between(F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year, 12, 31)))
+
+
 def located_cases(cases: DataFrame) -> DataFrame:
     """Cases whose point holds two finite numbers, with ``x``, ``y`` and ``filing_year``.
 
@@ -55,7 +61,7 @@ def point_year_counts(cases: DataFrame, years: tuple[int, int] | None = None) ->
     """
     pts = located_cases(cases).where(F.col(ADDRESS).isNotNull())
     if years is not None:
-        pts = pts.where(F.col("filing_year").between(years[0], years[1]))
+        pts = pts.where(filed_between(*years))
     return pts.groupBy("x", "y", "filing_year").agg(F.count(F.lit(1)).alias("n"))
 
 

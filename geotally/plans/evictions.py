@@ -356,7 +356,7 @@ def district_filing_counts(spark: SparkSession, tables_dir: str, first_year: int
     t = Tables(spark, tables_dir)
     districts = t.council_districts.select("gid", "district", "geom")
     pts = E.located_cases(t.eviction_cases).where(
-        F.col(E.ADDRESS).isNotNull() & F.col("filing_year").between(first_year, last_year)
+        F.col(E.ADDRESS).isNotNull() & E.filed_between(first_year, last_year)
     )
     pre = pts.groupBy("x", "y", "filing_year", E.ADDRESS).agg(F.count(F.lit(1)).alias("n"))
     located = locate_points(pre, districts.select("gid", "geom"))
