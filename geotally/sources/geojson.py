@@ -115,7 +115,8 @@ def _write_single(df: DataFrame, column: str, path: str, header: str, footer: st
     if order_by:
         docs = docs.orderBy(*order_by)
     parts = f"{path.rstrip('/')}/_parts"
-    docs.select(F.concat(F.lit(","), F.col(column)).alias("value")).write.mode("errorifexists").text(parts)
+    lines = docs.select(F.concat(F.lit(","), F.col(column)).alias("value"))
+    lines.write.mode("errorifexists").option("compression", "none").text(parts)
     spark.range(1, numPartitions=1).mapInArrow(
         _concatenate(parts, f"{path.rstrip('/')}/document.json", header, footer), "entry_bytes long"
     ).collect()
