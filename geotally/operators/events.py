@@ -80,9 +80,15 @@ def count_in_areas(
     ``areas`` must carry ``keys``, ``geom`` and, when ``by_year``, ``filing_year``.
     """
     pts = point_year_counts(cases, years)
-    on = ["filing_year"] if by_year else []
-    located = locate_points(pts, areas.select(*keys, *on, "geom"), on=on, cell=cell)
     group = [*keys, "filing_year"]
+    if not by_year:
+        located = locate_points(pts, areas.select(*keys, "geom"), cell=cell)
+        return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
+    # A spine repeats each shape once per year. Points are located in each distinct
+    # (keys, shape) once, and the shape's years are checked afterwards, so the area
+    # side of the join is one row per shape rather than one per shape and year.
+    shapes = areas.groupBy(*keys, "geom").agg(F.collect_set("filing_year").alias("_years"))
+    located = locate_points(pts, shapes, cell=cell).where(F.array_contains("_years", F.col("filing_year")))
     return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
 
 

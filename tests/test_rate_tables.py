@@ -90,3 +90,11 @@ def test_eviction_point_features(spark, folder, tmp_path):
     for r in rows:
         assert any(abs(r.centroid_x - x) < 1e-9 and abs(r.centroid_y - y) < 1e-9 for x, y in centroids[r.id])
     assert all(r.geog_name == "Block Group " + r.id[4:] for r in rows)
+
+
+def test_incremental_refresh_equals_full_rate_table(spark, folder, tmp_path):
+    from geotally.plans import cases
+
+    refreshed = cases.incremental_rate_refresh(spark, folder, output=str(tmp_path / "inc")).collect()
+    full = evictions.eviction_rate_table(spark, folder, output=str(tmp_path / "full")).collect()
+    assert collections.Counter(tuple(r) for r in refreshed) == collections.Counter(tuple(r) for r in full)
