@@ -84,14 +84,24 @@ def count_in_areas(
     if not by_year:
         located = locate_points(pts, areas.select(*keys, "geom"), cell=cell)
         return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
-    # A spine repeats each shape once per year. Points are located in each distinct
-    # (keys, shape) once, and the shape's years are checked afterwards, so the area
-    # side of the join is one row per shape rather than one per shape and year.
-    shapes = areas.groupBy(*keys, "geom").agg(F.collect_set("filing_year").alias("_years"))
-    located = locate_points(pts, shapes, cell=cell).where(F.array_contains("_years", F.col("filing_year")))
+    located = locate_in_spine(pts, areas, keys, cell=cell)
     return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
 
 
+def locate_in_spine(points: DataFrame, spine: DataFrame, keys: Sequence[str], *, where: str = "interior",
+                    cell: float | None = None) -> DataFrame:
+    """Pairs points (with ``filing_year``) with the spine rows of their year whose area holds them.
+
+    Same result as locating against every spine row with the year as an extra
+    join key, but a spine repeats each shape once per year: here each distinct
+    (keys, shape) is joined once and its years are checked afterwards, so the
+    area side of the join is one row per shape, not one per shape and year.
+    """
+    shapes = spine.groupBy(*keys, "geom").agg(F.collect_set("filing_year").alias("_years"))
+    located = locate_points(points, shapes, where=where, cell=cell)
+    return located.where(F.array_contains("_years", F.col("filing_year"))).drop("_years")
+
+
 def count_events(spine: DataFrame, cases: DataFrame, *, cell: float | None = None) -> DataFrame:
     """Filings per spine row ``(gid, filing_year)``, zeros kept.
 
@@ -142,5 +152,9 @@ def locate_cases(cases: DataFrame, areas: DataFrame, *, area_key: str, where: st
     """
     pts = located_cases(cases)
     distinct = pts.select("x", "y", *on).distinct()
-    located = locate_points(distinct, areas.select(area_key, *on, "geom"), on=on, where=where, cell=cell)
+    if list(on) == ["filing_year"]:
+        located = locate_in_spine(distinct, areas.select(area_key, "filing_year", "geom"), [area_key],
+                                  where=where, cell=cell)
+    else:
+        located = locate_points(distinct, areas.select(area_key, *on, "geom"), on=on, where=where, cell=cell)
     return pts.join(located, ["x", "y", *on], "inner")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import events as E
-from geotally.operators.spatial import locate_points
 from geotally.session import work_dir
 from geotally.sources.tables import Tables
 
@@ -118,7 +117,7 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str, rsd: float =
     spine = t.county_years.dropDuplicates(["gid", "filing_year"])
     pts = E.located_cases(t.eviction_cases).where(F.col(E.ADDRESS).isNotNull())
     distinct = pts.select("x", "y", "filing_year", address_key().alias("address_key")).distinct()
-    located = locate_points(distinct, spine.select("gid", "filing_year", "geom"), on=["filing_year"])
+    located = E.locate_in_spine(distinct, spine.select("gid", "filing_year", "geom"), ["gid"])
     est = located.groupBy("gid", "filing_year").agg(
         F.approx_count_distinct("address_key", rsd).cast("double").alias("est_addresses"))
     return spine.select("gid", "filing_year").join(est, ["gid", "filing_year"], "left").select(

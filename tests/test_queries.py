@@ -240,3 +240,22 @@ def test_publishing_all_outputs_resumes_without_redoing_finished_ones(spark, sma
     for name in first:
         count, folder = (tmp_path / "published" / f"{name}.complete").read_text().split()
         assert int(count) == first[name] and (tmp_path / "published" / folder).is_dir()
+
+
+def test_approximate_distinct_addresses_are_close(spark, small):
+    from geotally.plans import addresses as A
+
+    located = evictions.contains_join(spark, small).where("defendant_address IS NOT NULL").collect()
+    exact = collections.defaultdict(set)
+    for r in located:
+        exact[(r.gid, r.filing_year)].add(_key(r.defendant_address))
+    rows = A.approx_distinct_addresses(spark, small).collect()
+    spine = {(r.gid, r.filing_year) for r in evictions.count_events(spark, small).collect()}
+    assert {(r.gid, r.filing_year) for r in rows} == spine
+    close = 0
+    for r in rows:
+        n = len(exact.get((r.gid, r.filing_year), ()))
+        if n == 0:
+            assert r.est_addresses == 0
+        close += abs(r.est_addresses - n) <= max(2, 0.05 * n)
+    assert close >= 0.99 * len(rows)
