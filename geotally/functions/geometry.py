@@ -137,6 +137,7 @@ def centroid(geom) -> tuple[Column, Column]:
     """Area-weighted centroid ``(cx, cy)`` of all polygons together, holes subtracted.
 
     It may fall outside the shape. NULL for a NULL, empty or zero-area geometry.
+    For a whole column prefer :func:`with_centroid`, which computes the sums once.
     """
     g = _col(geom)
     t = _oriented_terms(g)
