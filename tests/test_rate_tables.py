@@ -98,3 +98,49 @@ def test_incremental_refresh_equals_full_rate_table(spark, folder, tmp_path):
     refreshed = cases.incremental_rate_refresh(spark, folder, output=str(tmp_path / "inc")).collect()
     full = evictions.eviction_rate_table(spark, folder, output=str(tmp_path / "full")).collect()
     assert collections.Counter(tuple(r) for r in refreshed) == collections.Counter(tuple(r) for r in full)
+
+
+def _renter_rate(owners, renters):
+    if owners == 0 and renters is not None and renters > 0:
+        return 100
+    if owners == 0 or renters == 0:
+        return 0
+    if owners is None or renters is None:
+        return None
+    return round(renters / (owners + renters) * 100)
+
+
+def test_combined_map_rows(spark, folder, tmp_path):
+    t = Tables(spark, folder)
+    counts = events.count_events(t.county_years, t.eviction_cases).toPandas()
+    spine = _read(folder, "county_years")[["gid", "filing_year", "block_group_name"]].drop_duplicates()
+    per_name = collections.Counter()
+    for r in spine.merge(counts, on=["gid", "filing_year"]).itertuples():
+        per_name[(r.block_group_name, int(r.filing_year))] += int(r.n_filings)
+    bg = _read(folder, "block_groups")
+    bg = bg[bg.countyfp == "025"]
+    census = _read(folder, "housing_census")
+    census["group_text"] = census.block_group.astype("Int64").astype(str)
+    b = bg.merge(_read(folder, "tracts")[["statefp", "countyfp", "tractce", "name"]],
+                 on=["statefp", "countyfp", "tractce"])
+    b = b.merge(census, left_on=["name", "blkgrpce"], right_on=["tract", "group_text"])
+    expected = collections.Counter()
+    for r in b.itertuples():
+        owners, renters = _int(r.owner_count), _int(r.renter_count)
+        if not ((owners or 0) > 0 or (renters or 0) > 0):
+            continue
+        bid = r.tractce.lstrip("0") + r.blkgrpce
+        years = {y: n for (name, y), n in per_name.items() if name == bid}
+        if not years:
+            continue
+        households = None if owners is None or renters is None else owners + renters
+        common = ("Block Group", households, owners, renters, _renter_rate(owners, renters))
+        expected[("d", "d_" + bid, *common, None)] += 1
+        series = tuple(sorted((str(y), n, _rate(n, renters, 0)) for y, n in years.items()))
+        expected[("e", "e_" + bid, *common, series)] += 1
+    rows = evictions.combined_map_features(spark, folder, output=str(tmp_path / "combined")).collect()
+    got = collections.Counter(
+        (r.kind, r.feature_id, r.region, r.n_households, r.owner_count, r.renter_count, r.renter_rate,
+         None if r.evictions is None else tuple(sorted((y, v.n_filings, v.filing_rate) for y, v in r.evictions.items())))
+        for r in rows)
+    assert got == expected
