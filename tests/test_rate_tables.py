@@ -144,3 +144,15 @@ def test_combined_map_rows(spark, folder, tmp_path):
          None if r.evictions is None else tuple(sorted((y, v.n_filings, v.filing_rate) for y, v in r.evictions.items())))
         for r in rows)
     assert got == expected
+
+
+def test_top_rate_block_groups_keep_ties(spark, folder, tmp_path):
+    points = evictions.eviction_point_features(spark, folder, output=str(tmp_path / "points")).collect()
+    rated = [r for r in points if r.renter_count is not None and r.renter_count > 0 and r.filing_rate is not None]
+    expected = collections.Counter()
+    for r in rated:
+        rank = 1 + sum(1 for o in rated if o.filing_year == r.filing_year and o.filing_rate > r.filing_rate)
+        if rank <= 20:
+            expected[(r.id, r.geog_name, r.filing_year, r.n_filings, r.filing_rate, r.renter_count, rank)] += 1
+    got = collections.Counter(tuple(r) for r in evictions.top_rate_block_groups(spark, folder).collect())
+    assert got == expected
