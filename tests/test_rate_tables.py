@@ -156,3 +156,15 @@ def test_top_rate_block_groups_keep_ties(spark, folder, tmp_path):
             expected[(r.id, r.geog_name, r.filing_year, r.n_filings, r.filing_rate, r.renter_count, rank)] += 1
     got = collections.Counter(tuple(r) for r in evictions.top_rate_block_groups(spark, folder).collect())
     assert got == expected
+
+
+def test_yearly_map_holds_every_spine_year(spark, folder):
+    t = Tables(spark, folder)
+    counts = events.count_events(t.county_years, t.eviction_cases).toPandas()
+    spine = _read(folder, "county_years")[["gid", "filing_year", "block_group_name"]].drop_duplicates()
+    expected = collections.defaultdict(dict)
+    for r in spine.merge(counts, on=["gid", "filing_year"]).itertuples():
+        year = str(r.filing_year)
+        expected[r.block_group_name][year] = expected[r.block_group_name].get(year, 0) + int(r.n_filings)
+    got = {r.block_group_name: dict(r.evictions) for r in evictions.yearly_map(spark, folder).collect()}
+    assert got == dict(expected)
