@@ -180,3 +180,54 @@ def test_shapefiles_load_as_stored_layers(spark, layer_dir, tmp_path):
     assert {"xmin", "ymin", "xmax", "ymax"} <= set(stored.columns)
     quarantined = spark.read.parquet(f"{out}/quarantine/alpha").collect()
     assert [(r.gid, r.reason) for r in quarantined] == [(2, "null geometry")]
+
+
+def _box(x0, y0, x1, y1, clockwise):
+    ring = [[x0, y0], [x0, y1], [x1, y1], [x1, y0], [x0, y0]]
+    return ring if clockwise else ring[::-1]
+
+
+def test_generated_layers_read_back_intact(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Each record: up to three shells in separate grid cells, each with an optional hole.
+    shell = st.tuples(st.integers(0, 20), st.integers(0, 20), st.booleans())
+    record = st.one_of(st.none(), st.lists(shell, min_size=1, max_size=3, unique_by=lambda s: (s[0], s[1])))
+    runs = iter(range(1000))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(record, min_size=1, max_size=12), st.integers(1, 5))
+    def check(records, per_split):
+        folder = tmp_path / f"gen{next(runs)}"
+        folder.mkdir()
+        shapes, expected = [], []
+        for rec in records:
+            if rec is None:
+                shapes.append(None)
+                expected.append(None)
+                continue
+            rings, polys = [], []
+            for cx, cy, holed in rec:
+                x0, y0 = cx * 10.0, cy * 10.0
+                poly = [_box(x0, y0, x0 + 8, y0 + 8, True)]
+                if holed:
+                    poly.append(_box(x0 + 2, y0 + 2, x0 + 5, y0 + 5, False))
+                rings += poly
+                polys.append(poly)
+            shapes.append(rings)
+            expected.append(polys)
+        rows = [[f"r{i}", str(i).encode(), b"1.0", b"20200101", b"T"] for i in range(len(records))]
+        write_shapefile(folder / "layer", shapes, FIELDS, rows)
+        back = {r.gid: r for r in read_shapefile(spark, str(folder), records_per_split=per_split).collect()}
+        assert sorted(back) == list(range(1, len(records) + 1))
+        for i, polys in enumerate(expected, start=1):
+            got = back[i].geom
+            if polys is None:
+                assert got is None
+            else:
+                want = [[_floats(r) for r in p] for p in polys]
+                assert _canon(got) == _canon(want)
+            assert back[i].code == i - 1
+
+    check()
