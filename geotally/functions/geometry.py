@@ -225,9 +225,13 @@ def pack(geom) -> Column:
     return F.call_function("gt_pack", _col(geom))
 
 
-def locate_packed(packed, x, y) -> Column:
-    """``locate_point`` over a packed area; each area is indexed once per task thread."""
-    return F.call_function("gt_locate_packed", _col(packed), _col(x), _col(y))
+def locate_packed(packed, key, x, y) -> Column:
+    """``locate_point`` over a packed area; each area is indexed once per task thread.
+
+    ``key`` is a 64-bit hash of the packed bytes (``F.xxhash64(packed)``), computed
+    once per area, under which the indexed area is cached.
+    """
+    return F.call_function("gt_locate_packed", _col(packed), _col(key), _col(x), _col(y))
 
 
 def intersects(a, b) -> Column:

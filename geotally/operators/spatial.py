@@ -100,7 +100,7 @@ def locate_points(
     ensure_functions(spark)
     if cell is None:
         cell = choose_cell_size(areas, geom)
-    packed = areas.withColumn("_a_packed", G.pack(F.col(geom)))
+    packed = areas.withColumn("_a_packed", G.pack(F.col(geom))).withColumn("_a_key", F.xxhash64("_a_packed"))
     cells = area_cells(packed, cell, geom, prefix="_a_").drop(geom)
     keyed = points.where(finite(F.col(x)) & finite(F.col(y))).select(
         "*", _cell(F.col(x), cell).alias("_gx"), _cell(F.col(y), cell).alias("_gy")
@@ -110,10 +110,10 @@ def locate_points(
         (F.col(x) >= F.col("_a_xmin")) & (F.col(x) <= F.col("_a_xmax"))
         & (F.col(y) >= F.col("_a_ymin")) & (F.col(y) <= F.col("_a_ymax"))
     )
-    loc = G.locate_packed(F.col("_a_packed"), F.col(x), F.col(y))
+    loc = G.locate_packed(F.col("_a_packed"), F.col("_a_key"), F.col(x), F.col(y))
     wanted = INTERIOR if where == "interior" else BOUNDARY
     out = joined.where(in_box).where(loc == F.lit(wanted))
-    helpers = {"_gx", "_gy", "_a_xmin", "_a_ymin", "_a_xmax", "_a_ymax", "_a_packed", geom}
+    helpers = {"_gx", "_gy", "_a_xmin", "_a_ymin", "_a_xmax", "_a_ymax", "_a_packed", "_a_key", geom}
     point_cols = list(points.columns)
     area_cols = [c for c in areas.columns if c not in set(point_cols) | helpers]
     return out.select(*point_cols, *[c for c in area_cols if c not in on])
