@@ -65,3 +65,14 @@ def test_spatial_joins_plan_as_equi_joins(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "HashJoin" in plan or "SortMergeJoin" in plan
+
+
+def test_jobs_over_whole_tables_plan_no_pairwise_join(spark, small):
+    from geotally.plans import evictions, overlay
+
+    for job in (evictions.count_events, evictions.filter_contains, evictions.contains_join,
+                evictions.state_filing_counts, overlay.zip_block_group_crosswalk):
+        df = job(spark, small)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
