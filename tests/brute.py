@@ -116,3 +116,41 @@ def point_of(p):
     if x is None or y is None or x != x or y != y or abs(x) == float("inf") or abs(y) == float("inf"):
         return None
     return x, y
+
+
+def _edges(geom):
+    for poly in geom:
+        for ring in poly:
+            for i in range(len(ring) - 1):
+                yield ring[i], ring[i + 1]
+
+
+def _segments_meet(a, b, c, d):
+    o1, o2 = _orient(*a, *b, *c), _orient(*a, *b, *d)
+    o3, o4 = _orient(*c, *d, *a), _orient(*c, *d, *b)
+    if o1 != o2 and o3 != o4:
+        return True
+
+    def within(p, q, r):
+        return min(p[0], q[0]) <= r[0] <= max(p[0], q[0]) and min(p[1], q[1]) <= r[1] <= max(p[1], q[1])
+
+    return ((o1 == 0 and within(a, b, c)) or (o2 == 0 and within(a, b, d))
+            or (o3 == 0 and within(c, d, a)) or (o4 == 0 and within(c, d, b)))
+
+
+def intersects(g1, g2):
+    """True when two areas share a point: crossing or touching edges, or one inside the other."""
+    b1, b2 = bbox(g1), bbox(g2)
+    if b1 is None or b2 is None or b1[2] < b2[0] or b2[2] < b1[0] or b1[3] < b2[1] or b2[3] < b1[1]:
+        return False
+    other = [(c, d, min(c[0], d[0]), max(c[0], d[0]), min(c[1], d[1]), max(c[1], d[1])) for c, d in _edges(g2)]
+    for a, b in _edges(g1):
+        x0, x1, y0, y1 = min(a[0], b[0]), max(a[0], b[0]), min(a[1], b[1]), max(a[1], b[1])
+        for c, d, u0, u1, v0, v1 in other:
+            if u1 >= x0 and x1 >= u0 and v1 >= y0 and y1 >= v0 and _segments_meet(a, b, c, d):
+                return True
+    v = g1[0][0][0]
+    if locate(v[0], v[1], g2) > 0:
+        return True
+    v = g2[0][0][0]
+    return locate(v[0], v[1], g1) > 0

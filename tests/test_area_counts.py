@@ -96,3 +96,17 @@ def test_county_and_tract_totals(spark, folder, case_points):
     rows = evictions.tract_filing_rates(spark, folder).collect()
     assert _same({(r.statefp, r.countyfp, r.tractce, r.filing_year): r.n_filings for r in rows}, tract) == {}
     assert len(rows) == len(_read(folder, "tracts")) * (YEARS[1] - YEARS[0] + 1)
+
+
+def test_block_group_zip_pairs_equal_brute_force(spark, folder):
+    from geotally.plans import overlay
+
+    def shapes(name):
+        layer = _read(folder, name)
+        return [(k, [[[tuple(v) for v in r] for r in p] for p in g]) for k, g in zip(layer.gid, layer.geom)
+                if g is not None and len(g)]
+
+    zips = shapes("zip_areas")
+    expected = {(b, z) for b, g in shapes("block_groups") for z, zg in zips if brute.intersects(g, zg)}
+    got = {(r.bg_gid, r.zip_gid) for r in overlay.intersects_join(spark, folder).collect()}
+    assert got == expected
