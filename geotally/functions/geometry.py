@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geotally.functions.jvm import call
+
 POLY = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 POINT = T.ArrayType(T.DoubleType())
 
@@ -217,12 +219,12 @@ def ring_count(geom) -> Column:
 
 def locate_point(geom, x, y) -> Column:
     """2 when the point is in the interior, 1 on an edge or vertex, 0 outside (holes are outside)."""
-    return F.call_function("gt_locate_point", _col(geom), _col(x), _col(y))
+    return call("gt_locate_point", _col(geom), _col(x), _col(y))
 
 
 def pack(geom) -> Column:
     """The area as compact binary for repeated point queries (see ``locate_packed``)."""
-    return F.call_function("gt_pack", _col(geom))
+    return call("gt_pack", _col(geom))
 
 
 def locate_packed(packed, key, x, y) -> Column:
@@ -231,29 +233,29 @@ def locate_packed(packed, key, x, y) -> Column:
     ``key`` is a 64-bit hash of the packed bytes (``F.xxhash64(packed)``), computed
     once per area, under which the indexed area is cached.
     """
-    return F.call_function("gt_locate_packed", _col(packed), _col(key), _col(x), _col(y))
+    return call("gt_locate_packed", _col(packed), _col(key), _col(x), _col(y))
 
 
 def intersects(a, b) -> Column:
-    return F.call_function("gt_intersects", _col(a), _col(b))
+    return call("gt_intersects", _col(a), _col(b))
 
 
 def intersection_area(a, b) -> Column:
-    return F.call_function("gt_intersection_area", _col(a), _col(b))
+    return call("gt_intersection_area", _col(a), _col(b))
 
 
 def jts_area(geom) -> Column:
     """Planar area as JTS computes it (used where a ratio must match a JTS intersection area)."""
-    return F.call_function("gt_area", _col(geom))
+    return call("gt_area", _col(geom))
 
 
 def simplify_preserve_topology(geom, tolerance: float) -> Column:
-    return F.call_function("gt_simplify_preserve_topology", _col(geom), F.lit(float(tolerance)))
+    return call("gt_simplify_preserve_topology", _col(geom), F.lit(float(tolerance)))
 
 
 def reduce_precision(geom, grid: float) -> Column:
-    return F.call_function("gt_reduce_precision", _col(geom), F.lit(float(grid)))
+    return call("gt_reduce_precision", _col(geom), F.lit(float(grid)))
 
 
 def is_valid(geom) -> Column:
-    return F.call_function("gt_is_valid", _col(geom))
+    return call("gt_is_valid", _col(geom))

@@ -17,7 +17,7 @@ import threading
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import types as T
 
 _SOURCE = Path(__file__).resolve().parent.parent / "jvm" / "GeoUdfs.java"
@@ -110,6 +110,16 @@ def _class_loadable(spark: SparkSession) -> bool:
         return False
 
 
+def call(name: str, *cols) -> Column:
+    """A ``gt_*`` function applied to columns, registered on the active session first."""
+    from pyspark.sql import functions as F
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ensure_functions(spark)
+    return F.call_function(name, *cols)
+
+
 def ensure_functions(spark: SparkSession) -> None:
     """Makes every ``gt_*`` SQL function available on this session (idempotent)."""
     key = id(spark._jsparkSession)

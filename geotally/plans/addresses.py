@@ -12,14 +12,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.functions.jvm import ensure_functions
+from geotally.functions.jvm import call, ensure_functions
 from geotally.operators import events as E
 from geotally.session import work_dir
 from geotally.sources.tables import Tables
 
 
 def address_key(col: str = E.ADDRESS):
-    return F.call_function("gt_address_key", F.col(col))
+    return call("gt_address_key", F.col(col))
 
 
 def top_k_overall(rows: DataFrame, value: str, k: int) -> DataFrame:
