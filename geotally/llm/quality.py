@@ -124,10 +124,15 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "do
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that pass, with all their columns, in one scan without a join."""
+    """The documents that pass, with all their columns, in one scan without a join.
+
+    The filter also reads a row number. Spark does not move such a filter below the
+    projection, where it would compute the words again for each use.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     carried = docs.select(row.alias("row"), text_of().alias("text"))
-    return judge(carried, rules, id_column="row").where("kept").select("doc_id.*")
+    judged = judge(carried, rules, id_column="row").select("doc_id", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept and number >= 0").select("doc_id.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
