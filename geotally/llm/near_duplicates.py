@@ -9,9 +9,10 @@ component, and its smallest id is kept.
    one more minwise token, and a document goes where its own token leads. Similar
    sets share long paths. Nodes with few documents end there and all their pairs
    become candidates; large ones branch further.
-3. A node that is still large at full depth holds a large group of similar sets.
-   Its documents are compared with one of them. Whatever stays apart from the rest
-   is then compared with every document of the node in another component.
+3. A node that is still large after six tokens holds a large group of similar sets.
+   Its documents are compared with one of them, and so they are in each node of the
+   longer paths below. A document thus meets its closest relatives in every tree,
+   and the pairs grow with the number of documents, not with its square.
 4. Candidates are confirmed on the full sets. Pairs inside a component that is
    already joined need no check.
 
@@ -35,11 +36,12 @@ from geotally.llm.corpus import documents, stored, text_of
 TOKENS = 96          # minwise tokens of a document
 TREES = 20           # a pair at 0.8 shares a path of four in 41 % of the trees: one in 40,000 shares none
 DEPTHS = (4, 6)      # tokens in a path before its node is looked at
+DEEPER = (10, 16)    # the same, below nodes that are still large
 SMALL = 16           # documents in a node whose pairs are all compared
 ESTIMATE = 0.2       # a pair is checked if its estimated similarity is at most this much too low (five deviations)
 
 FACTORS = np.random.default_rng(7).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PATHS = [np.random.default_rng(t).permutation(TOKENS)[: max(DEPTHS)].tolist() for t in range(TREES)]
+PATHS = [np.random.default_rng(t).permutation(TOKENS)[: max(DEEPER)].tolist() for t in range(TREES)]
 
 
 def shingles(text: str, size: int) -> np.ndarray:
@@ -118,28 +120,34 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
 
 
-def candidate_pairs(reps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a, b`` from the trees, and the members ``node, id`` of the nodes that stay large."""
-    def branch(depth: int, above: int) -> DataFrame:
+def candidate_pairs(reps: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that meet in a tree."""
+    def branch(some: DataFrame, depth: int, above: int) -> DataFrame:
         def key(t: int, d: int):
             return F.xxhash64(F.lit(t), *[F.get("tokens", F.lit(i)) for i in PATHS[t][:d]])
         nodes = [F.struct(key(t, depth).alias("node"), (key(t, above) if above else F.lit(None).cast("long")).alias("parent"))
                  for t in range(TREES)]
-        return reps.select("id", F.inline(F.array(*nodes)))
+        return some.select("id", F.inline(F.array(*nodes)))
 
-    pairs, parents = [], None
+    def with_one(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+        return rows.join(nodes, "node").where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+    pairs, large = [], None
     for above, depth in zip((0, *DEPTHS), DEPTHS):
-        rows = branch(depth, above)
-        if parents is not None:
-            rows = rows.join(parents.select(F.col("node").alias("parent")), "parent", "left_semi")
+        rows = branch(reps, depth, above)
+        if large is not None:
+            rows = rows.join(large.select(F.col("node").alias("parent")), "parent", "left_semi")
         sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), "nodes")
-        parents = sizes.where(F.col("n") > SMALL)
-        small = (rows.join(sizes.where(F.col("n") <= SMALL), "node").groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-                 .select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL)).alias("b")))
-        pairs.append(small)
-    large = stored(rows.join(parents.drop("n"), "node").select("node", "pivot", "id"), "large-nodes")
-    pairs.append(large.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-    return reduce(DataFrame.union, pairs).distinct(), large
+        large = sizes.where(F.col("n") > SMALL)
+        pairs.append(rows.join(sizes.where(F.col("n") <= SMALL), "node").groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+                     .select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL)).alias("b")))
+    members = stored(rows.join(large, "node").select("node", "pivot", "id"), "large-nodes")
+    pairs.append(members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    crowded = stored(reps.join(members.select("id").distinct(), "id", "left_semi"), "crowded")
+    for depth in DEEPER:
+        rows = branch(crowded, depth, 0)
+        pairs.append(with_one(rows, rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")))
+    return reduce(DataFrame.union, pairs).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -159,9 +167,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
                 .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                 .where(equal >= (similarity - ESTIMATE) * TOKENS).select("a", "b"))
 
-    pairs, large = candidate_pairs(reps)
-    pairs = stored(likely(pairs), "pairs")
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(large.select("id")).distinct()
+    pairs = stored(likely(candidate_pairs(reps)), "pairs")
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     sets = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle).dropDuplicates(["id"]), "full-sets")
 
@@ -182,18 +189,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     links = stored(confirmed(first), "links")
     links = stored(links.union(confirmed(across(pairs, components(links)))), "links")
 
-    # In large nodes, documents outside the node's main component meet all others there.
     found = stored(components(links), "components")
-    placed = large.join(found, "id", "left").select("node", "id", F.coalesce("component", "id").alias("c"))
-    counts = placed.groupBy("node", "c").agg(F.count("*").alias("n"))
-    main = counts.groupBy("node").agg(F.max(F.struct("n", "c"))["c"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(main, "node").where("c <> main").select("node", F.col("id").alias("x"), F.col("c").alias("c_x"))
-    rest = (apart.join(placed, "node").where("c <> c_x")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = stored(confirmed(likely(rest)), "links")
-    if not more.isEmpty():
-        found = components(links.union(more))
-
     home = (firsts.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component")))
     return (signed.drop("tokens").join(home, "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
