@@ -41,7 +41,6 @@ FUNCTIONS = {
 
 _lock = threading.Lock()
 _jar_path: str | None = None
-_registered: set[int] = set()
 
 
 def _spark_jars_dir() -> Path:
@@ -122,15 +121,9 @@ def call(name: str, *cols) -> Column:
 
 def ensure_functions(spark: SparkSession) -> None:
     """Makes every ``gt_*`` SQL function available on this session (idempotent)."""
-    key = id(spark._jsparkSession)
-    if key in _registered:
+    if spark.catalog.functionExists(next(reversed(FUNCTIONS))):
         return
-    with _lock:
-        if key in _registered:
-            return
     if not _class_loadable(spark):
         spark.sql(f"ADD JAR '{build_jar()}'")
     for name, (nested, return_type) in FUNCTIONS.items():
         spark.udf.registerJavaFunction(name, f"{_CLASS}${nested}", return_type)
-    with _lock:
-        _registered.add(key)

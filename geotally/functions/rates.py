@@ -22,7 +22,7 @@ def _guarded(n: Column, renters: Column, value: Column) -> Column:
 
 def _int_div(a: Column, b: Column) -> Column:
     """Exact integer division of non-negative whole numbers (SQL ``div``); NULL for 0."""
-    return F.when(b != 0, F.floor(a.cast("decimal(38,0)") / b.cast("decimal(38,0)")).cast("long"))
+    return F.when(b != 0, F.call_function("div", a, b))
 
 
 def filing_rate_whole(n_filings, renter_count) -> Column:

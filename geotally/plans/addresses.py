@@ -98,11 +98,11 @@ def approx_top_addresses(spark: SparkSession, tables_dir: str, phi: float = 0.00
     keyed = t.eviction_cases.select(address_key().alias("address_key"))
     capacity = int(-(-1 // eps))
     summaries = keyed.mapInPandas(_misra_gries(capacity), "address_key string, est long")
-    merged = summaries.groupBy("address_key").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("address_key").isNull()).select(F.col("est").alias("n"))
+    work_dir(spark)
+    merged = summaries.groupBy("address_key").agg(F.sum("est").alias("est")).checkpoint()
+    total = merged.where(F.col("address_key").isNull()).first()
     keys = merged.where(F.col("address_key").isNotNull())
-    joined = keys.join(F.broadcast(total), how="inner")
-    return joined.where(F.col("est") > (F.lit(phi - eps) * F.col("n"))).select(
+    return keys.where(F.col("est") > F.lit((phi - eps) * (total["est"] if total else 0))).select(
         "address_key", F.col("est").cast("long").alias("est_rows"))
 
 

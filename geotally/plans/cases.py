@@ -88,8 +88,11 @@ def batch_fingerprint(batch: DataFrame) -> str:
 
 
 def upsert(table: CaseTable, raw_batch: DataFrame) -> bool:
-    good, _ = split_quarantine(raw_batch)
-    return table.merge(collapse_cases(good), batch_fingerprint(good))
+    """Merges a batch of raw records; rejected rows go to a folder beside the table, one for each batch."""
+    good, bad = split_quarantine(raw_batch)
+    batch_id = batch_fingerprint(raw_batch)
+    bad.write.mode("overwrite").parquet(f"{table.root}-rejected/batch={batch_id}")
+    return table.merge(collapse_cases(good), batch_id)
 
 
 def upsert_eviction_cases(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,

@@ -70,7 +70,7 @@ def filter_intersects(spark: SparkSession, tables_dir: str, countyfp: str = "025
     """Study-county block groups and council districts that share any point."""
     ensure_functions(spark)
     t = Tables(spark, tables_dir)
-    bg = _bg(t).join(t.block_groups.select(F.col("gid").alias("bg_gid"), "countyfp"), "bg_gid")
+    bg = _bg(t, "countyfp")
     bg = bg.where(F.col("countyfp") == F.lit(countyfp)).drop("countyfp")
     pairs = intersecting_pairs(bg, _districts(t), left_geom="bg_geom", right_geom="d_geom")
     return pairs.select("bg_gid", "district_gid")

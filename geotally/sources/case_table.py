@@ -3,6 +3,7 @@
 Layout under the table folder::
 
     parts/<id>/year=<y>/...   immutable Parquet data, one folder per filing year
+    batches/<id>/...          the collapsed rows of a merged batch
     manifests/<n>.json        version n: the part folder of each year and the batches applied
 
 A merge rewrites only the filing years it touches, then commits a new manifest
@@ -33,7 +34,7 @@ CASE_COLUMNS = ["case_no", "filing_date", "filing_year", "defendant_address", "x
                 "point_status", "recorded_at", "copies"]
 
 
-class _Fs:
+class FileStore:
     """Small wrapper over the Hadoop file system of a path (works for local and cluster stores)."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -83,7 +84,7 @@ class CaseTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.fs = _Fs(spark, self.root)
+        self.fs = FileStore(spark, self.root)
 
     # -- versions ----------------------------------------------------------
     def version(self) -> int | None:
@@ -136,7 +137,10 @@ class CaseTable:
         if batch_id in current["batches"]:
             return False
         base = self.read()
-        b = batch.select(*CASE_COLUMNS).alias("b")
+        # Stored once: which of several tied records a case keeps must not change between the steps below.
+        stored = f"{self.root}/batches/{uuid.uuid4().hex}"
+        batch.select(*CASE_COLUMNS).write.parquet(stored)
+        b = self.spark.read.schema(CASE_SCHEMA).parquet(stored).alias("b")
         hit_years = base.join(b.select("case_no"), "case_no", "left_semi").select("filing_year")
         touched = {str(r["filing_year"]) for r in
                    hit_years.union(b.select("filing_year")).distinct().collect()}

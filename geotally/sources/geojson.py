@@ -140,7 +140,7 @@ def _write_framed(df: DataFrame, column: str, path: str, header: str, footer: st
             docs = docs.sortWithinPartitions(*order_by)
     elif order_by:
         docs = docs.sortWithinPartitions(*order_by)
-    lines = docs.select(column).mapInArrow(_framer(header, footer, always=single), "value string")
+    lines = docs.select(column).mapInArrow(_framer(header, footer, always=True), "value string")
     lines.write.mode("errorifexists").text(path)
     if not _has_data(spark, path):
         spark.createDataFrame([(header + footer,)], "value string").coalesce(1).write.mode("append").text(path)

@@ -9,6 +9,8 @@ late case must still update its filing year.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from geotally.functions.jvm import ensure_functions
 from geotally.operators import events as E
 from geotally.operators.spatial import choose_cell_size
 from geotally.plans.cases import collapse_cases, split_quarantine
-from geotally.sources.case_table import CaseTable
+from geotally.sources.case_table import CaseTable, FileStore
 
 RAW_CASE_SCHEMA = (
     "case_no string, filing_date date, defendant_address string, "
@@ -38,17 +40,21 @@ def start_case_ingest(stream: DataFrame, table_root: str, checkpoint: str, quara
     """Keeps a deduplicated case table current: every micro-batch is collapsed per case
     number and merged into the table (latest recorded_at wins, copies add up).
 
-    The micro-batch id doubles as the merge's batch id, so a batch replayed after
-    a restart is recognised and not applied twice. The table stays readable
-    between batches: readers see the last committed version.
+    A merge's batch id is the stream's own id, which its checkpoint keeps, and the
+    number of the micro-batch. A batch replayed after a restart is recognised and not
+    applied twice, while a stream with a new checkpoint starts afresh. Rejected rows
+    have a folder for each batch. The table stays readable between batches: readers
+    see the last committed version.
     """
     spark = stream.sparkSession
     table = CaseTable(spark, table_root)
+    store = FileStore(spark, checkpoint)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        stream_id = json.loads(store.read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
         good, bad = split_quarantine(batch)
-        bad.write.mode("append").parquet(quarantine)
-        table.merge(collapse_cases(good), f"epoch-{epoch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={stream_id}-{epoch_id}")
+        table.merge(collapse_cases(good), f"{stream_id}-{epoch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -62,7 +68,8 @@ def start_filing_counts(stream: DataFrame, spine: DataFrame, output: str, checkp
     Each arriving case with an address and a usable point is located in the
     spine's areas of its filing year (a stream-static grid join), deduplicated
     by case number in the query's state, and counted. After every micro-batch
-    the full, updated count table is written to ``output``.
+    the full, updated count table is written to a new folder under ``output``, so
+    readers always find the last complete one.
     """
     spark = stream.sparkSession
     ensure_functions(spark)
@@ -74,7 +81,7 @@ def start_filing_counts(stream: DataFrame, spine: DataFrame, output: str, checkp
     counts = distinct.groupBy("gid", "filing_year").agg(F.count(F.lit(1)).alias("n_cases"))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/{epoch_id:012d}")
 
     writer = (
         counts.writeStream.outputMode("complete").foreachBatch(publish)
@@ -87,9 +94,11 @@ def start_filing_counts(stream: DataFrame, spine: DataFrame, output: str, checkp
 def final_counts(spark: SparkSession, spine: DataFrame, output: str) -> DataFrame:
     """Every spine area-year once, with the streamed count or 0."""
     keys = spine.select("gid", "filing_year").distinct()
-    try:
-        counts = spark.read.parquet(output)
-    except Exception:
+    store = FileStore(spark, output)
+    done = [n for n in store.names(output) if store.exists(f"{output}/{n}/_SUCCESS")]
+    if done:
+        counts = spark.read.parquet(f"{output}/{max(done)}")
+    else:
         counts = spark.createDataFrame([], "gid string, filing_year int, n_cases long")
     return keys.join(counts, ["gid", "filing_year"], "left").select(
         "gid", "filing_year", F.coalesce("n_cases", F.lit(0)).cast("long").alias("n_cases"))

@@ -26,3 +26,13 @@ def _jobs():
 def test_job_runs_in_a_new_session(spark, small, job):
     fresh = spark.newSession()
     job(fresh, small).write.format("noop").mode("overwrite").save()
+
+
+def test_functions_are_found_however_many_sessions_came_before(spark):
+    from geotally.functions.jvm import ensure_functions
+
+    for _ in range(50):
+        fresh = spark.newSession()
+        ensure_functions(fresh)
+        assert fresh.catalog.functionExists("gt_pack")
+        del fresh
