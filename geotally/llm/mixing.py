@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.corpus import count_words, documents, text_of
+from geotally.llm.corpus import count_words, documents, stored, text_of
 
 WEIGHTS = (5.0, 2.0, 1.0)   # of the sources in code-point order, repeating
 MOST = 3.0                  # copies of a document, and target over size of a source
@@ -111,7 +111,8 @@ def plan_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     rows = (rows.withColumn("class", F.when(F.col("size") > 0, F.floor(F.log2("size") * CLASSES)).otherwise(-1).cast("int"))
             .withColumn("hash", F.xxhash64("doc_id")).withColumn("block", F.pmod("hash", F.lit(BLOCKS)).cast("int")))
 
-    blocks = rows.groupBy("source", "class", "block").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    # Stored, as four steps below read it and each would count the words of all texts again.
+    blocks = stored(rows.groupBy("source", "class", "block").agg(F.count("*").alias("n"), F.sum("size").alias("words")), "size-classes")
     classes = blocks.groupBy("source", "class").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
     sources = classes.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.sum(F.when(F.col("class") >= 0, F.col("n"))).alias("n_docs"),
