@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions import geometry as G
-from geotally.operators.spatial import finite, locate_points
+from geotally.operators.spatial import Grid, choose_grid, finite, locate_points
 
 ADDRESS = "defendant_address"
 POINT = "defendant_address_point"
@@ -72,7 +71,7 @@ def count_in_areas(
     keys: Sequence[str],
     by_year: bool,
     years: tuple[int, int] | None = None,
-    cell: float | None = None,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """Filings per area (and year when ``by_year``) by strict containment: ``(*keys[, filing_year], n_filings)``.
 
@@ -82,27 +81,13 @@ def count_in_areas(
     pts = point_year_counts(cases, years)
     group = [*keys, "filing_year"]
     if not by_year:
-        located = locate_points(pts, areas.select(*keys, "geom"), cell=cell)
+        located = locate_points(pts, areas.select(*keys, "geom"), grid=grid)
         return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
-    located = locate_in_spine(pts, areas, keys, cell=cell)
+    located = locate_points(pts, areas.select(*keys, "filing_year", "geom"), on=["filing_year"], grid=grid)
     return located.groupBy(*group).agg(F.sum("n").cast("long").alias("n_filings"))
 
 
-def locate_in_spine(points: DataFrame, spine: DataFrame, keys: Sequence[str], *, where: str = "interior",
-                    cell: float | None = None) -> DataFrame:
-    """Pairs points (with ``filing_year``) with the spine rows of their year whose area holds them.
-
-    Same result as locating against every spine row with the year as an extra
-    join key, but a spine repeats each shape once per year: here each distinct
-    (keys, shape) is joined once and its years are checked afterwards, so the
-    area side of the join is one row per shape, not one per shape and year.
-    """
-    shapes = spine.groupBy(*keys, "geom").agg(F.collect_set("filing_year").alias("_years"))
-    located = locate_points(points, shapes, where=where, cell=cell)
-    return located.where(F.array_contains("_years", F.col("filing_year"))).drop("_years")
-
-
-def count_events(spine: DataFrame, cases: DataFrame, *, cell: float | None = None) -> DataFrame:
+def count_events(spine: DataFrame, cases: DataFrame, *, grid: Grid | None = None) -> DataFrame:
     """Filings per spine row ``(gid, filing_year)``, zeros kept.
 
     Counts case rows with a non-NULL address whose point is strictly inside the
@@ -110,7 +95,7 @@ def count_events(spine: DataFrame, cases: DataFrame, *, cell: float | None = Non
     (equal gid and year) are counted once and returned once.
     """
     areas = spine.dropDuplicates(["gid", "filing_year"])
-    counts = count_in_areas(cases, areas, keys=["gid"], by_year=True, cell=cell)
+    counts = count_in_areas(cases, areas, keys=["gid"], by_year=True, grid=grid or choose_grid(spine))
     return (
         areas.select("gid", "filing_year")
         .join(counts, ["gid", "filing_year"], "left")
@@ -131,30 +116,12 @@ def counts_per_area_year(
     keys: Sequence[str],
     first_year: int = 2016,
     last_year: int = 2023,
-    cell: float | None = None,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """Filings per area and year for every area and every year of the range, zeros kept."""
     counts = count_in_areas(cases, areas, keys=keys, by_year=False,
-                            years=(first_year, last_year), cell=cell)
+                            years=(first_year, last_year), grid=grid)
     spine = year_spine(areas, keys, first_year, last_year)
     return spine.join(counts, [*keys, "filing_year"], "left").withColumn(
         "n_filings", F.coalesce("n_filings", F.lit(0)).cast("long")
     )
-
-
-def locate_cases(cases: DataFrame, areas: DataFrame, *, area_key: str, where: str = "interior",
-                 cell: float | None = None, on: Sequence[str] = ()) -> DataFrame:
-    """Case rows (repeats kept) paired with each area that holds their point.
-
-    Distinct points are located once and joined back to the case rows, so a hot
-    point costs one geometry test; the join back is an equi-join on the exact
-    coordinates whose skewed keys adaptive execution splits.
-    """
-    pts = located_cases(cases)
-    distinct = pts.select("x", "y", *on).distinct()
-    if list(on) == ["filing_year"]:
-        located = locate_in_spine(distinct, areas.select(area_key, "filing_year", "geom"), [area_key],
-                                  where=where, cell=cell)
-    else:
-        located = locate_points(distinct, areas.select(area_key, *on, "geom"), on=on, where=where, cell=cell)
-    return pts.join(located, ["x", "y", *on], "inner")

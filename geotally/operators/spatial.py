@@ -1,12 +1,18 @@
 """Spatial joins as equi-joins on grid cells.
 
 A bare spatial predicate in a join condition plans as a nested-loop join. Here
-every area is exploded to the grid cells its bounding box covers and every point
+every area's bounding box is exploded to the grid cells it covers and every point
 (or the other area) is keyed by cell, so Spark plans an ordinary hash or
-sort-merge equi-join on the cell key, partitions it, and, when the area side is
-small at run time, adaptive execution turns it into a broadcast join on its own.
-Box tests discard most candidates before the exact JTS predicate runs
-(partition-based spatial merge join, Patel and DeWitt 1996).
+sort-merge equi-join on the cell key, partitions it, and broadcasts the area side
+when it is small (partition-based spatial merge join, Patel and DeWitt 1996).
+
+Only a shape's key and box go through the cells. The shapes themselves join the
+pairs that pass the box test, by key, just before the exact JTS predicate.
+
+The grid has levels, each with cells 16 times as wide as the one before. An area
+lives on the finest level where it spans few cells, so even an area as wide as the
+map covers a bounded number of them. Points are looked up on every level, which for
+most layers is one.
 
 Polygon pairs meet in every cell that both boxes cover; a pair is kept only in
 the cell that holds the lower-left corner of the two boxes' overlap (Dittrich
@@ -15,7 +21,9 @@ and Seeger 2000), which removes duplicates without another shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,54 +33,83 @@ from geotally.functions.jvm import ensure_functions
 
 INTERIOR = 2
 BOUNDARY = 1
+WIDER = 16      # cell width of a level over that of the level before
+SPAN = 8        # cell widths that an area may extend before it moves to the next level
+
+
+class Grid(NamedTuple):
+    """Cell width of the finest level, and the number of levels. Any grid gives right results."""
+
+    cell: float
+    levels: int = 1
+
+    @property
+    def widths(self) -> list[float]:
+        return [self.cell * float(WIDER) ** k for k in range(self.levels)]
 
 
 def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-_CELL_SIZES: dict[tuple[int, str], float] = {}
+_EXTENTS: dict[tuple[int, str], tuple[float | None, float | None]] = {}
 
 
-def choose_cell_size(areas: DataFrame, geom: str = "geom", default: float = 1.0) -> float:
-    """Grid cell size near the median bounding-box extent of a layer.
+def _extents(areas: DataFrame, geom: str) -> tuple[float | None, float | None]:
+    """Median and largest bounding-box extent of a layer.
 
-    With that size a typical area covers about four cells. One small Spark
-    aggregate; only the single number reaches the driver. The result is kept
+    One small Spark aggregate; only the two numbers reach the driver. They are kept
     per layer plan, so a job that joins the same layer twice asks once.
     """
     key = (areas._jdf.queryExecution().analyzed().semanticHash(), geom)
-    if key not in _CELL_SIZES:
-        _CELL_SIZES[key] = _median_extent(areas, geom, default)
-    return _CELL_SIZES[key]
+    if key not in _EXTENTS:
+        xmin, ymin, xmax, ymax = G.bbox(geom)
+        sized = areas.select(F.greatest(xmax - xmin, ymax - ymin).alias("extent")).where(finite(F.col("extent")))
+        row = sized.agg(F.percentile_approx("extent", 0.5, 1000), F.max("extent")).first()
+        _EXTENTS[key] = (row[0], row[1])
+    return _EXTENTS[key]
 
 
-def _median_extent(areas: DataFrame, geom: str, default: float) -> float:
-    xmin, ymin, xmax, ymax = G.bbox(geom)
-    extent = F.greatest(xmax - xmin, ymax - ymin)
-    row = areas.select(F.percentile_approx(extent, 0.5, 1000).alias("m")).first()
-    size = row["m"] if row is not None else None
-    if size is None or not size > 0:
-        return default
-    return float(size)
+def choose_grid(areas: DataFrame, geom: str = "geom", other: tuple[DataFrame, str] | None = None) -> Grid:
+    """A grid whose finest cells are as wide as the layer's median area, with levels up to
+    the widest area of the layer and of an ``other`` one (with its geometry column)."""
+    median, widest = _extents(areas, geom)
+    cell = median if median else 1.0
+    if other is not None:
+        widest = max(widest or 0.0, _extents(*other)[1] or 0.0)
+    above = (widest or 0.0) / (cell * SPAN)
+    return Grid(cell, 1 + max(0, math.ceil(math.log(above, WIDER))) if above > 0 else 1)
 
 
-def _cell(c: Column, size: float) -> Column:
-    return F.floor(c / F.lit(size)).cast("long")
+def _cell(c: Column, width: Column) -> Column:
+    return F.floor(c / width).cast("long")
 
 
-def area_cells(areas: DataFrame, cell: float, geom: str = "geom", prefix: str = "") -> DataFrame:
-    """One row per (area, covered grid cell), with the area's box as ``{prefix}xmin`` etc.
+def shape_boxes(areas: DataFrame, geom: str, key: str, grid: Grid) -> DataFrame:
+    """One row per distinct shape: its ``key``, its box and its ``level``.
 
-    Areas with a NULL, empty or non-finite box cover no cell.
+    Shapes with a NULL, empty or non-finite box are left out.
     """
-    boxed = G.with_bbox(areas, geom, prefix)
-    xmin, ymin, xmax, ymax = (F.col(f"{prefix}{n}") for n in ("xmin", "ymin", "xmax", "ymax"))
-    ok = finite(xmin) & finite(ymin) & finite(xmax) & finite(ymax)
+    xmin, ymin, xmax, ymax = G.bbox(geom)
+    boxes = areas.select(F.col(key), xmin.alias("xmin"), ymin.alias("ymin"), xmax.alias("xmax"), ymax.alias("ymax"))
+    boxes = boxes.groupBy(key).agg(F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
+                                   F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
+    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+    level = F.lit(0)
+    for k, width in enumerate(grid.widths[:-1]):
+        level = F.when(extent > width * SPAN, k + 1).otherwise(level)
+    return boxes.where(finite(F.col("xmin")) & finite(F.col("ymin")) & finite(F.col("xmax")) & finite(F.col("ymax"))
+                       ).withColumn("level", level)
+
+
+def _covered(boxes: DataFrame, grid: Grid, levels: Column) -> DataFrame:
+    """One row per (shape, level of the array ``levels``, cell under its box): adds ``_gl, _gx, _gy, _width``."""
+    width = F.get(F.array(*[F.lit(w) for w in grid.widths]), F.col("_gl"))
     return (
-        boxed.where(ok)
-        .withColumn("_gx", F.explode(F.sequence(_cell(xmin, cell), _cell(xmax, cell))))
-        .withColumn("_gy", F.explode(F.sequence(_cell(ymin, cell), _cell(ymax, cell))))
+        boxes.withColumn("_gl", F.explode(levels))
+        .withColumn("_width", width)
+        .withColumn("_gx", F.explode(F.sequence(_cell(F.col("xmin"), F.col("_width")), _cell(F.col("xmax"), F.col("_width")))))
+        .withColumn("_gy", F.explode(F.sequence(_cell(F.col("ymin"), F.col("_width")), _cell(F.col("ymax"), F.col("_width")))))
     )
 
 
@@ -84,7 +121,7 @@ def locate_points(
     y: str = "y",
     geom: str = "geom",
     on: Sequence[str] = (),
-    cell: float | None = None,
+    grid: Grid | None = None,
     where: str = "interior",
 ) -> DataFrame:
     """Pairs every point with each area that holds it.
@@ -92,31 +129,29 @@ def locate_points(
     ``where='interior'`` keeps pairs where the point lies strictly inside the
     area (not on an edge or vertex, not in a hole); ``'boundary'`` keeps pairs
     where it lies on the area's boundary. ``on`` names extra equality keys that
-    both sides carry (for example a year). Output: all point columns, all area
+    both sides carry (for example a year); areas that repeat a shape, such as once
+    a year, are one shape in the grid. Output: all point columns, all area
     columns except the geometry, and no helper columns. Points with a NULL or
     non-finite coordinate match nothing.
     """
-    spark = points.sparkSession
-    ensure_functions(spark)
-    if cell is None:
-        cell = choose_cell_size(areas, geom)
-    packed = areas.withColumn("_a_packed", G.pack(F.col(geom))).withColumn("_a_key", F.xxhash64("_a_packed"))
-    cells = area_cells(packed, cell, geom, prefix="_a_").drop(geom)
-    keyed = points.where(finite(F.col(x)) & finite(F.col(y))).select(
-        "*", _cell(F.col(x), cell).alias("_gx"), _cell(F.col(y), cell).alias("_gy")
-    )
-    joined = keyed.join(cells, ["_gx", "_gy", *on], "inner")
-    in_box = (
-        (F.col(x) >= F.col("_a_xmin")) & (F.col(x) <= F.col("_a_xmax"))
-        & (F.col(y) >= F.col("_a_ymin")) & (F.col(y) <= F.col("_a_ymax"))
-    )
-    loc = G.locate_packed(F.col("_a_packed"), F.col("_a_key"), F.col(x), F.col(y))
+    ensure_functions(points.sparkSession)
+    grid = grid or choose_grid(areas, geom)
+    px, py = F.col(x), F.col(y)
+    area_cols = [c for c in areas.columns if c != geom and c not in points.columns]
+    shapes = areas.select(F.xxhash64(geom).alias("_a_key"), *on, *area_cols, G.pack(F.col(geom)).alias("_a_packed"))
+
+    boxes = shape_boxes(areas.select(F.xxhash64(geom).alias("_a_key"), geom), geom, "_a_key", grid)
+    cells = _covered(boxes, grid, F.array("level")).select(
+        "_gl", "_gx", "_gy", "_a_key", *[F.col(c).alias(f"_a_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    found = points.where(finite(px) & finite(py)).select("*", F.inline(F.array(*[
+        F.struct(F.lit(k).alias("_gl"), _cell(px, F.lit(w)).alias("_gx"), _cell(py, F.lit(w)).alias("_gy"))
+        for k, w in enumerate(grid.widths)])))
+    in_box = px.between(F.col("_a_xmin"), F.col("_a_xmax")) & py.between(F.col("_a_ymin"), F.col("_a_ymax"))
+    pairs = found.join(cells, ["_gl", "_gx", "_gy"]).where(in_box).select(*points.columns, "_a_key")
+
+    loc = G.locate_packed(F.col("_a_packed"), F.col("_a_key"), px, py)
     wanted = INTERIOR if where == "interior" else BOUNDARY
-    out = joined.where(in_box).where(loc == F.lit(wanted))
-    helpers = {"_gx", "_gy", "_a_xmin", "_a_ymin", "_a_xmax", "_a_ymax", "_a_packed", "_a_key", geom}
-    point_cols = list(points.columns)
-    area_cols = [c for c in areas.columns if c not in set(point_cols) | helpers]
-    return out.select(*point_cols, *[c for c in area_cols if c not in on])
+    return pairs.join(shapes, ["_a_key", *on]).where(loc == F.lit(wanted)).select(*points.columns, *area_cols)
 
 
 def polygon_pairs(
@@ -125,39 +160,54 @@ def polygon_pairs(
     *,
     left_geom: str,
     right_geom: str,
-    cell: float | None = None,
+    grid: Grid | None = None,
 ) -> DataFrame:
     """Candidate pairs of areas whose closed bounding boxes overlap, each pair once.
 
     Column names of the two sides must not clash. The result carries every
     column of both sides; apply an exact predicate afterwards.
+
+    Two areas meet on the level of the wider one, where the other is looked up too.
     """
     ensure_functions(left.sparkSession)
-    if cell is None:
-        cell = choose_cell_size(left, left_geom)
-    lc = area_cells(left, cell, left_geom, prefix="_l_")
-    rc = area_cells(right, cell, right_geom, prefix="_r_")
-    joined = lc.join(rc, ["_gx", "_gy"], "inner")
-    overlap = (
-        (F.col("_l_xmin") <= F.col("_r_xmax")) & (F.col("_r_xmin") <= F.col("_l_xmax"))
-        & (F.col("_l_ymin") <= F.col("_r_ymax")) & (F.col("_r_ymin") <= F.col("_l_ymax"))
-    )
-    ref_x = F.greatest(F.col("_l_xmin"), F.col("_r_xmin"))
-    ref_y = F.greatest(F.col("_l_ymin"), F.col("_r_ymin"))
-    owner = (_cell(ref_x, cell) == F.col("_gx")) & (_cell(ref_y, cell) == F.col("_gy"))
-    return joined.where(overlap & owner).select(*left.columns, *right.columns)
+    grid = grid or choose_grid(left, left_geom, (right, right_geom))
+    left_keyed = left.withColumn("_l_key", F.xxhash64(left_geom))
+    right_keyed = right.withColumn("_r_key", F.xxhash64(right_geom))
+    sides = {"_l_": shape_boxes(left_keyed, left_geom, "_l_key", grid), "_r_": shape_boxes(right_keyed, right_geom, "_r_key", grid)}
+
+    def cells(side: str, levels: Column) -> DataFrame:
+        rows = _covered(sides[side], grid, levels)
+        return rows.select("_gl", "_gx", "_gy", f"{side}key", F.col("_width").alias(f"{side}width"),
+                           *[F.col(c).alias(side + c) for c in ("xmin", "ymin", "xmax", "ymax")])
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        overlap = (
+            (F.col("_l_xmin") <= F.col("_r_xmax")) & (F.col("_r_xmin") <= F.col("_l_xmax"))
+            & (F.col("_l_ymin") <= F.col("_r_ymax")) & (F.col("_r_ymin") <= F.col("_l_ymax"))
+        )
+        corner_x, corner_y = F.greatest("_l_xmin", "_r_xmin"), F.greatest("_l_ymin", "_r_ymin")
+        owner = (_cell(corner_x, F.col("_l_width")) == F.col("_gx")) & (_cell(corner_y, F.col("_l_width")) == F.col("_gy"))
+        return a.join(b, ["_gl", "_gx", "_gy"]).where(overlap & owner).select("_l_key", "_r_key")
+
+    top = F.lit(grid.levels - 1)
+    pairs = meet(cells("_l_", F.array("level")), cells("_r_", F.sequence(F.col("level"), top)))
+    if grid.levels > 1:
+        coarser = F.when(F.col("level") < top, F.sequence(F.col("level") + 1, top))
+        pairs = pairs.union(meet(cells("_l_", coarser), cells("_r_", F.array("level"))))
+    return pairs.join(left_keyed, "_l_key").join(right_keyed, "_r_key").select(*left.columns, *right.columns)
 
 
 def intersecting_pairs(left: DataFrame, right: DataFrame, *, left_geom: str, right_geom: str,
-                       cell: float | None = None) -> DataFrame:
+                       grid: Grid | None = None) -> DataFrame:
     """Pairs whose geometries share at least one point (touching at an edge or corner counts)."""
-    pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom, cell=cell)
+    pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom, grid=grid)
     return pairs.where(G.intersects(F.col(left_geom), F.col(right_geom)))
 
 
-def overlapping_pairs(left: DataFrame, right: DataFrame, *, left_geom: str, right_geom: str,
-                      cell: float | None = None) -> DataFrame:
-    """Pairs whose intersection has positive area, with ``shared_area`` (planar, holes subtracted)."""
-    pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom, cell=cell)
-    with_area = pairs.withColumn("shared_area", G.intersection_area(F.col(left_geom), F.col(right_geom)))
-    return with_area.where(F.col("shared_area") > 0)
+def shared_areas(left: DataFrame, right: DataFrame, *, left_geom: str, right_geom: str,
+                 grid: Grid | None = None) -> DataFrame:
+    """Pairs with positive intersection area (planar, holes subtracted); ``shared_area`` is the area of
+    ``intersection(right, left)``, the operand order of the published overlap rule."""
+    pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom, grid=grid)
+    area = G.intersection_area(F.col(right_geom), F.col(left_geom))
+    return pairs.withColumn("shared_area", area).where(F.col("shared_area") > 0)

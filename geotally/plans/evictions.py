@@ -60,8 +60,8 @@ def eviction_rate_rows(city_years, cases, block_groups, tracts, census) -> DataF
 
 def eviction_point_rows(county_years, cases, block_groups, tracts, census) -> DataFrame:
     r = rate_rows(county_years, cases, block_groups, tracts, census)
-    cent = G.with_centroid(county_years.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom"),
-                           x="centroid_x", y="centroid_y").drop("geom")
+    cent = G.with_centroid(county_years.select("gid", "filing_year", "geom"), x="centroid_x", y="centroid_y")
+    cent = cent.drop("geom").dropDuplicates(["gid", "filing_year"])
     return r.join(cent, ["gid", "filing_year"], "left").select(
         F.concat(F.col("filing_year").cast("string"), F.col("block_group_name")).alias("id"),
         F.concat(F.lit("Block Group "), F.col("block_group_name")).alias("geog_name"),
@@ -244,7 +244,7 @@ def filter_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each geocoded case row with the block group strictly containing its point."""
     t = Tables(spark, tables_dir)
     areas = t.block_groups.select(F.col("gid").alias("bg_gid"), "geom")
-    located = E.locate_cases(t.eviction_cases, areas, area_key="bg_gid")
+    located = locate_points(E.located_cases(t.eviction_cases), areas)
     return located.select("case_no", "filing_date", "bg_gid")
 
 
@@ -254,7 +254,7 @@ def contains_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     spine = t.county_years
     areas = spine.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom")
-    located = E.locate_cases(t.eviction_cases, areas, area_key="gid", on=["filing_year"])
+    located = locate_points(E.located_cases(t.eviction_cases), areas, on=["filing_year"])
     matches = located.select("gid", "filing_year", "case_no", "defendant_address")
     return spine.select("gid", "filing_year").join(matches, ["gid", "filing_year"], "left")
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from geotally.functions import geometry as G
 from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
-from geotally.operators.spatial import choose_cell_size, finite
+from geotally.operators.spatial import choose_grid, finite
 from geotally.session import fresh_output_dir
 from geotally.sources import geojson as J
 from geotally.sources.tables import Tables
@@ -110,10 +110,17 @@ def validate_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- storage ----------------------------------------------------------------
 
 def spatial_order(df: DataFrame, cell: float) -> DataFrame:
-    """Adds a coarse grid key of each box's centre, for range partitioning by location."""
-    cx = (F.col("xmin") + F.col("xmax")) / 2
-    cy = (F.col("ymin") + F.col("ymax")) / 2
-    return df.withColumn("_cell_y", F.floor(cy / F.lit(cell))).withColumn("_cell_x", F.floor(cx / F.lit(cell)))
+    """Adds ``_place``: the grid cell of each box's centre, numbered along a Z-order curve.
+
+    The binary digits of the cell's column and row alternate in the number, so cells
+    with close numbers lie in one compact block and not in a strip across the map.
+    """
+    def spread(low: str, high: str) -> F.Column:
+        at = F.floor((F.col(low) + F.col(high)) / 2 / F.lit(cell)).cast("long") + F.lit(2**30)
+        # Read in base 4, the binary digits stand two places apart.
+        return F.conv(F.bin(at), 4, 10).cast("decimal(20,0)")
+
+    return df.withColumn("_place", spread("xmin", "xmax") + spread("ymin", "ymax") * 2)
 
 
 def store_layer(layer: DataFrame, path: str, geom: str = "geom", mode: str = "errorifexists",
@@ -124,12 +131,11 @@ def store_layer(layer: DataFrame, path: str, geom: str = "geom", mode: str = "er
     on the box columns let a spatial filter skip most of the table.
     """
     boxed = G.with_bbox(layer, geom)
-    cell = 16 * choose_cell_size(layer, geom)
+    cell = choose_grid(layer, geom).cell
     keyed = spatial_order(boxed, cell)
     n = partitions or layer.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = keyed.repartitionByRange(int(n), "_cell_y", "_cell_x").sortWithinPartitions(
-        "_cell_y", "_cell_x", "xmin")
-    ordered.drop("_cell_y", "_cell_x").write.mode(mode).parquet(path)
+    ordered = keyed.repartitionByRange(int(n), "_place").sortWithinPartitions("_place", "xmin")
+    ordered.drop("_place").write.mode(mode).parquet(path)
     return path
 
 

@@ -15,7 +15,7 @@ from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import census as C
 from geotally.operators import keys as K
-from geotally.operators.spatial import intersecting_pairs, polygon_pairs
+from geotally.operators.spatial import intersecting_pairs, shared_areas
 from geotally.plans.publish import publish
 from geotally.sources import geojson as J
 from geotally.sources.tables import Tables
@@ -34,14 +34,6 @@ def _districts(t: Tables) -> DataFrame:
     )
 
 
-def shared_areas(left: DataFrame, right: DataFrame, *, left_geom: str, right_geom: str) -> DataFrame:
-    """Pairs with positive intersection area; ``shared_area`` is computed as the area of
-    ``intersection(right, left)``, the operand order of the published overlap rule."""
-    pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom)
-    area = G.intersection_area(F.col(right_geom), F.col(left_geom))
-    return pairs.withColumn("shared_area", area).where(F.col("shared_area") > 0)
-
-
 def overlap_shares(block_groups: DataFrame, districts: DataFrame) -> DataFrame:
     """Per overlapping (block group, district): ``pct`` = shared area / block-group area · 100.
 

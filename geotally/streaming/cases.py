@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import events as E
-from geotally.operators.spatial import choose_cell_size
+from geotally.operators.spatial import choose_grid, locate_points
 from geotally.plans.cases import collapse_cases, split_quarantine
 from geotally.sources.case_table import CaseTable, FileStore
 
@@ -74,9 +74,9 @@ def start_filing_counts(stream: DataFrame, spine: DataFrame, output: str, checkp
     spark = stream.sparkSession
     ensure_functions(spark)
     areas = spine.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom")
-    cell = choose_cell_size(areas)
     pts = E.located_cases(stream).where(F.col(E.ADDRESS).isNotNull())
-    located = E.locate_in_spine(pts.select("case_no", "x", "y", "filing_year"), areas, ["gid"], cell=cell)
+    located = locate_points(pts.select("case_no", "x", "y", "filing_year"), areas, on=["filing_year"],
+                            grid=choose_grid(spine))
     distinct = located.select("gid", "filing_year", "case_no").dropDuplicates(["gid", "filing_year", "case_no"])
     counts = distinct.groupBy("gid", "filing_year").agg(F.count(F.lit(1)).alias("n_cases"))
 

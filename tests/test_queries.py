@@ -187,12 +187,10 @@ def test_feature_collection_documents_round_trip(spark, small, tmp_path):
     assert len(ids) == n == len(set(ids))
     for path in glob.glob(str(tmp_path / "fc" / "part-*")):
         with open(path) as fh:
-            text = fh.read()
-        if text.strip():
-            doc = json.loads(text)
-            assert doc["type"] == "FeatureCollection"
-            for f in doc["features"]:
-                assert isinstance(f["geometry"], dict) and "geometry" not in f["properties"]
+            doc = json.load(fh)
+        assert doc["type"] == "FeatureCollection"
+        for f in doc["features"]:
+            assert isinstance(f["geometry"], dict) and "geometry" not in f["properties"]
 
 
 def test_empty_selection_gives_empty_collection(spark, small, tmp_path):

@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from geotally.operators.spatial import intersecting_pairs, locate_points, overlapping_pairs
+from geotally.operators.spatial import Grid, choose_grid, intersecting_pairs, locate_points, shape_boxes, shared_areas
 
 from . import brute
 
@@ -18,13 +18,13 @@ rects = st.tuples(st.integers(0, 20), st.integers(0, 20), st.integers(1, 6), st.
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(rects, min_size=1, max_size=8), st.lists(rects, min_size=1, max_size=8),
-       st.sampled_from([0.5, 1.0, 3.0, 7.0]))
-def test_grid_pairs_equal_all_pairs(spark, left, right, cell):
+       st.sampled_from([0.1, 0.5, 3.0, 7.0]), st.sampled_from([1, 2, 3]))
+def test_grid_pairs_equal_all_pairs(spark, left, right, cell, levels):
     lrows = [(i, rect(*map(float, r))) for i, r in enumerate(left)]
     rrows = [(j, rect(*map(float, r))) for j, r in enumerate(right)]
     ldf = spark.createDataFrame(lrows, f"lid int, lg {GEOM}")
     rdf = spark.createDataFrame(rrows, f"rid int, rg {GEOM}")
-    got = {(r.lid, r.rid) for r in intersecting_pairs(ldf, rdf, left_geom="lg", right_geom="rg", cell=cell)
+    got = {(r.lid, r.rid) for r in intersecting_pairs(ldf, rdf, left_geom="lg", right_geom="rg", grid=Grid(cell, levels))
            .select("lid", "rid").collect()}
     want = set()
     for i, a in enumerate(left):
@@ -33,7 +33,7 @@ def test_grid_pairs_equal_all_pairs(spark, left, right, cell):
                 want.add((i, j))
     assert got == want
     areas = {(r.lid, r.rid): r.shared_area for r in
-             overlapping_pairs(ldf, rdf, left_geom="lg", right_geom="rg", cell=cell).collect()}
+             shared_areas(ldf, rdf, left_geom="lg", right_geom="rg", grid=Grid(cell, levels)).collect()}
     for (i, j), a in areas.items():
         l, r = left[i], right[j]
         w = min(l[0] + l[2], r[0] + r[2]) - max(l[0], r[0])
@@ -44,24 +44,56 @@ def test_grid_pairs_equal_all_pairs(spark, left, right, cell):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(rects, min_size=1, max_size=6),
        st.lists(st.tuples(st.integers(0, 52), st.integers(0, 52)), min_size=1, max_size=40),
-       st.sampled_from([0.5, 2.0, 5.0]))
-def test_point_join_equals_brute_force(spark, areas, points, cell):
+       st.sampled_from([0.1, 2.0, 5.0]), st.sampled_from([1, 2, 3]))
+def test_point_join_equals_brute_force(spark, areas, points, cell, levels):
     arows = [(i, rect(*map(float, r))) for i, r in enumerate(areas)]
     prows = [(k, x / 2, y / 2) for k, (x, y) in enumerate(points)]
     adf = spark.createDataFrame(arows, f"aid int, geom {GEOM}")
     pdf = spark.createDataFrame(prows, "pid int, x double, y double")
     for where, code in (("interior", 2), ("boundary", 1)):
-        got = {(r.pid, r.aid) for r in locate_points(pdf, adf, cell=cell, where=where).collect()}
+        got = {(r.pid, r.aid) for r in locate_points(pdf, adf, grid=Grid(cell, levels), where=where).collect()}
         want = {(k, i) for k, x, y in prows for i, g in arows if brute.locate(x, y, g) == code}
         assert got == want
 
 
+def test_an_area_as_wide_as_the_map_covers_few_cells(spark):
+    areas = [(i, rect(float(i), 0.0, 1.0, 1.0)) for i in range(50)] + [(50, rect(-5000.0, -2.0, 10000.0, 4.0))]
+    adf = spark.createDataFrame(areas, f"aid int, geom {GEOM}").repartition(2)
+    grid = choose_grid(adf)
+    assert grid.cell == 1.0 and grid.levels > 1
+    keyed = adf.withColumn("key", F.xxhash64("geom"))
+    levels = {r.key: r for r in shape_boxes(keyed, "geom", "key", grid).collect()}
+    assert all((r.xmax - r.xmin) / grid.widths[r.level] <= 8 for r in levels.values())
+    pts = spark.createDataFrame([(k, k + 0.5, y) for k in range(-3, 53) for y in (0.5, 1.5)], "pid int, x double, y double")
+    got = {(r.pid, r.y, r.aid) for r in locate_points(pts, adf).collect()}
+    assert got == {(k, y, 50) for k in range(-3, 53) for y in (0.5, 1.5)} | {(k, 0.5, k) for k in range(50)}
+    pairs = intersecting_pairs(adf.toDF("lid", "lg"), adf.toDF("rid", "rg"), left_geom="lg", right_geom="rg")
+    want = {(a, b) for a in range(51) for b in range(51) if abs(a - b) <= 1 or 50 in (a, b)}
+    found = [(r.lid, r.rid) for r in pairs.collect()]
+    assert set(found) == want and len(found) == len(want)
+
+
+def test_repeated_rows_and_shapes_stay_apart(spark):
+    one = rect(0.0, 0.0, 2.0, 2.0)
+    adf = spark.createDataFrame([(1, one), (1, one), (2, one), (3, None), (4, [])], f"aid int, geom {GEOM}")
+    pts = spark.createDataFrame([(1, 1.0, 1.0), (1, 1.0, 1.0), (2, None, 1.0)], "pid int, x double, y double")
+    assert sorted((r.pid, r.aid) for r in locate_points(pts, adf).collect()) == [(1, 1)] * 4 + [(1, 2)] * 2
+
+
+def test_case_rows_are_read_once_and_not_shuffled(spark, small):
+    from geotally.plans import evictions
+
+    plan = evictions.filter_contains(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "case_no" in line for line in plan.splitlines()) == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_spatial_joins_plan_as_equi_joins(spark):
     a = spark.createDataFrame([(1, rect(0.0, 0.0, 2.0, 2.0))], f"lid int, lg {GEOM}")
     b = spark.createDataFrame([(1, rect(1.0, 1.0, 2.0, 2.0))], f"rid int, rg {GEOM}")
     pts = spark.createDataFrame([(1, 0.5, 0.5)], "pid int, x double, y double")
-    for df in (intersecting_pairs(a, b, left_geom="lg", right_geom="rg", cell=1.0),
-               locate_points(pts, a.withColumnRenamed("lg", "geom"), cell=1.0)):
+    for df in (intersecting_pairs(a, b, left_geom="lg", right_geom="rg", grid=Grid(1.0)),
+               locate_points(pts, a.withColumnRenamed("lg", "geom"), grid=Grid(1.0))):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "HashJoin" in plan or "SortMergeJoin" in plan
