@@ -225,19 +225,39 @@ def test_overlap_rules(spark, small):
     assert chosen == {r.bg_gid for r in shares if r.qualifies}
 
 
-def test_publishing_all_outputs_resumes_without_redoing_finished_ones(spark, small, tmp_path):
+def test_publishing_resumes_a_stopped_run_and_replaces_a_finished_one(spark, small, tmp_path):
+    from geotally.plans import outputs
+
+    root, rows, calls, broken = str(tmp_path / "published"), [3], [], [True]
+
+    def job(name):
+        def run(spark, tables_dir, output):
+            calls.append(name)
+            if name == "second" and broken[0]:
+                raise RuntimeError("stopped for the test")
+            spark.range(rows[0]).write.parquet(output)
+            return spark.read.parquet(output)
+        return name, run
+
+    jobs = [job("first"), job("second")]
+    with pytest.raises(RuntimeError):
+        outputs.publish_all(spark, small, root, jobs)
+    assert outputs.latest_output(spark, root, "second") is None
+    broken[0] = False
+    assert {tuple(r) for r in outputs.publish_all(spark, small, root, jobs).collect()} == {("first", 3), ("second", 3)}
+    assert calls == ["first", "second", "second"]
+    rows[0] = 5
+    assert {tuple(r) for r in outputs.publish_all(spark, small, root, jobs).collect()} == {("first", 5), ("second", 5)}
+    assert spark.read.parquet(outputs.latest_output(spark, root, "first")).count() == 5
+
+
+def test_all_nine_outputs_are_published(spark, small, tmp_path):
     from geotally.plans import outputs
 
     root = str(tmp_path / "published")
-    first = {r.output: r.n_records for r in outputs.publish_all_outputs(spark, small, root).collect()}
-    assert len(first) == 9
-    folders = sorted(p.name for p in (tmp_path / "published").iterdir())
-    again = {r.output: r.n_records for r in outputs.publish_all_outputs(spark, small, root).collect()}
-    assert again == first
-    assert sorted(p.name for p in (tmp_path / "published").iterdir()) == folders
-    for name in first:
-        count, folder = (tmp_path / "published" / f"{name}.complete").read_text().split()
-        assert int(count) == first[name] and (tmp_path / "published" / folder).is_dir()
+    counts = {r.output: r.n_records for r in outputs.publish_all_outputs(spark, small, root).collect()}
+    assert set(counts) == {name for name, _ in outputs.PUBLISHED}
+    assert all(os.path.isdir(f"{outputs.latest_output(spark, root, name)}/document") for name in counts)
 
 
 def test_approximate_distinct_addresses_are_close(spark, small):
