@@ -15,6 +15,11 @@ component, and its smallest id is kept.
    and the pairs grow with the number of documents, not with its square.
 4. Candidates are confirmed on the full sets. Pairs inside a component that is
    already joined need no check.
+5. Texts on one template crowd the same nodes without being similar enough, and a
+   real partner may not be the one that a document was compared with. So documents of
+   large nodes are also joined exactly, wherever they are not in one component yet:
+   with the runs of words in order of frequency, two similar sets share one of their
+   first runs. What a template repeats comes late in that order and makes no pairs.
 
 Documents without words, null texts and null ids are linked with nothing and kept.
 Rows that repeat an id are one document.
@@ -38,6 +43,7 @@ TREES = 20           # a pair at 0.8 shares a path of four in 41 % of the trees:
 DEPTHS = (4, 6)      # tokens in a path before its node is looked at
 DEEPER = (10, 16)    # the same, below nodes that are still large
 SMALL = 16           # documents in a node whose pairs are all compared
+COUNTERS = 1 << 20   # shared counters for the frequency of runs; sharing changes the order of runs, not the result
 ESTIMATE = 0.2       # a pair is checked if its estimated similarity is at most this much too low (five deviations)
 
 FACTORS = np.random.default_rng(7).integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,8 +126,8 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
 
 
-def candidate_pairs(reps: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that meet in a tree."""
+def candidate_pairs(reps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a, b`` that meet in a tree, and the ids in nodes too large to compare all their pairs."""
     def branch(some: DataFrame, depth: int, above: int) -> DataFrame:
         def key(t: int, d: int):
             return F.xxhash64(F.lit(t), *[F.get("tokens", F.lit(i)) for i in PATHS[t][:d]])
@@ -132,13 +138,15 @@ def candidate_pairs(reps: DataFrame) -> DataFrame:
     def with_one(rows: DataFrame, nodes: DataFrame) -> DataFrame:
         return rows.join(nodes, "node").where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
-    pairs, large = [], None
+    pairs, large, unsettled = [], None, None
     for above, depth in zip((0, *DEPTHS), DEPTHS):
         rows = branch(reps, depth, above)
         if large is not None:
             rows = rows.join(large.select(F.col("node").alias("parent")), "parent", "left_semi")
         sizes = stored(rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1"), "nodes")
         large = sizes.where(F.col("n") > SMALL)
+        if unsettled is None:
+            unsettled = stored(rows.join(large, "node", "left_semi").select("id").distinct(), "unsettled")
         pairs.append(rows.join(sizes.where(F.col("n") <= SMALL), "node").groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                      .select("ids", F.posexplode("ids").alias("at", "a")).select("a", F.explode(F.slice("ids", F.col("at") + 2, SMALL)).alias("b")))
     members = stored(rows.join(large, "node").select("node", "pivot", "id"), "large-nodes")
@@ -147,7 +155,42 @@ def candidate_pairs(reps: DataFrame) -> DataFrame:
     for depth in DEEPER:
         rows = branch(crowded, depth, 0)
         pairs.append(with_one(rows, rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")))
-    return reduce(DataFrame.union, pairs).distinct()
+    return reduce(DataFrame.union, pairs).distinct(), unsettled
+
+
+def pairs_across(sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different components that can be similar enough, by the first run that they share.
+
+    Both sets hold what they share from that run on, which bounds its place in either.
+    In each run's list, the documents outside its most frequent component are compared
+    with all others.
+    """
+    counted = (sets.select(F.explode("runs").alias("run")).groupBy(F.col("run").bitwiseAND(COUNTERS - 1).alias("counter"))
+               .agg(F.count("*").alias("n")).toArrow())
+    often = np.zeros(COUNTERS, np.int64)
+    often[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, runs in zip(batch["id"].to_pylist(), batch["runs"], strict=True):
+                runs = runs.values.to_numpy()
+                n, times = len(runs), often[runs & (COUNTERS - 1)]
+                first = np.lexsort((runs, times))[: n - -(-percent * n // 100) + 1]
+                at = np.flatnonzero(times[first] > 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), i)), pa.array(np.full(len(at), n, np.int32)), pa.array(at.astype(np.int32)),
+                     pa.array(runs[first[at]])], names=["id", "n", "at", "run"])
+
+    firsts = sets.mapInArrow(run, "id long, n int, at int, run long").join(found, "id", "left")
+    firsts = stored(firsts.withColumn("component", F.coalesce("component", "id")), "first-runs")
+    main = (firsts.groupBy("run", "component").agg(F.count("*").alias("k")).groupBy("run")
+            .agg(F.max(F.struct("k", "component"))["component"].alias("main"), F.count("*").alias("components")).where("components > 1"))
+    side = lambda rows, x: rows.select("run", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "at", "component")])
+    outside = firsts.join(main, "run").where("component <> main")
+    least = F.ceil(percent * (F.col("n_x") + F.col("n_y")) / (100 + percent) - 1e-6)
+    return (side(outside, "x").join(side(firsts, "y"), "run").where(F.col("component_x") != F.col("component_y"))
+            .where((F.col("n_x") - F.col("at_x") >= least) & (F.col("n_y") - F.col("at_y") >= least))
+            .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -167,8 +210,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
                 .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                 .where(equal >= (similarity - ESTIMATE) * TOKENS).select("a", "b"))
 
-    pairs = stored(likely(candidate_pairs(reps)), "pairs")
-    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    met, unsettled = candidate_pairs(reps)
+    pairs = stored(likely(met), "pairs")
+    asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(unsettled).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     sets = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle).dropDuplicates(["id"]), "full-sets")
 
@@ -184,10 +228,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
         return (some.join(side("a"), "a", "left").join(side("b"), "b", "left")
                 .where(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
 
-    # First one pair for each document, then what is still apart.
+    # First one pair for each document, then what is still apart, then what never met in a node.
     first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(confirmed(first), "links")
     links = stored(links.union(confirmed(across(pairs, components(links)))), "links")
+    apart = stored(likely(pairs_across(sets.join(unsettled, "id", "left_semi"), stored(components(links), "components"), percent)), "apart")
+    links = stored(links.union(confirmed(apart)), "links")
 
     found = stored(components(links), "components")
     home = (firsts.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component")))

@@ -116,22 +116,39 @@ def test_chunks_keep_one_copy(docs):
     assert found[5].n_repeated == 0
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates(docs, texts, size):
+def linked(texts, size):
+    """Shingle sets, and the smallest id that each document reaches over pairs at 0.8, by comparing all pairs."""
     def runs(t):
         w = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), t))
         return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
     sets, home = {i: runs(t) for i, t in texts.items()}, {i: i for i in texts}
     for a in sets:
         for b in sets:
-            both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 80 * len(sets[a] | sets[b]):
+            both = len(sets[a] & sets[b]) if a < b else 0
+            if both and 100 * both >= 80 * len(sets[a] | sets[b]):
                 old, new = max(home[a], home[b]), min(home[a], home[b])
                 home = {k: new if v == old else v for k, v in home.items()}
+    return sets, home
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates(docs, texts, size):
+    sets, home = linked(texts, size)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, size).collect()}
     assert got == {i: (len(sets[i]), home[i]) for i in texts}
 
 
+def test_partners_on_a_common_template(spark):
+    """Texts on one template are 0.71 alike; each has one partner just above 0.8."""
+    def words(name, n):
+        return [f"{name}-{k}" for k in range(n)]
+    made = {i: " ".join([*words("form", 167), *words(f"pair{i % 300}", 12), *words(f"own{i}", 22)]) for i in range(600)}
+    _, home = linked(made, 2)
+    assert home == {i: i % 300 for i in made}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(made.items()), "doc_id long, text string"), 2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == home
+
+
 def test_fingerprint_search_finds_all_within_the_radius(spark):
     r = random.Random(3)
     base = [r.getrandbits(128) for _ in range(20)]
