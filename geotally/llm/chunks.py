@@ -1,8 +1,9 @@
 """Substring deduplication with content-defined chunks.
 
-A gear hash rolls over the bytes of a text and ends a chunk wherever it is small.
-Chunks therefore begin and end at the same bytes of a passage wherever it stands,
-and an insertion changes only the chunk it falls in. Chunks are compared by a
+A gear hash rolls over the bytes of a text, and a chunk ends at the smallest hash of
+every ``WINDOW`` bytes. Chunks therefore begin and end at the same bytes of a passage
+wherever it stands, none is longer than the window unless its text repeats itself
+within one, and an insertion changes only the chunks around it. Chunks are compared by a
 64-bit digest. The document with the smallest id keeps a repeated chunk; it is
 removed everywhere else, and from later places in the same document.
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from geotally.llm.byte_ranges import RangeHasher, cut, grouped
 from geotally.llm.corpus import documents, text_of
 
-AVERAGE = 40         # bytes in a chunk
+WINDOW = 64          # most bytes in a chunk, a power of two; the average is half of it
 ROLL = 32            # bytes that the gear hash depends on
 LEAST = 80           # bytes in a run of repeated chunks
 GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
@@ -35,9 +36,18 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     while have < ROLL:
         h = np.concatenate([h[:have], h[have:] + (h[:-have] << np.uint32(have))])
         have *= 2
-    ends = np.flatnonzero(h < np.uint32(2**32 // AVERAGE)) + 1
-    starts = bounds[np.searchsorted(bounds, ends, "left") - 1]
-    return np.union1d(ends[ends - starts >= ROLL], bounds[1:][np.diff(bounds) > 0])
+    # The smallest hash of each window and its place, over windows inside one text whose hashes are its own.
+    least, have = (h.astype(np.uint64) << np.uint64(32)) | np.arange(len(h), dtype=np.uint64), 1
+    while have < WINDOW:
+        least = np.minimum(least[:-have], least[have:])
+        have *= 2
+    inside = np.zeros(len(least) + 1, np.int32)
+    first, last = bounds[:-1] + ROLL - 1, bounds[1:] - WINDOW + 1
+    np.add.at(inside, first[first < last], 1)
+    np.add.at(inside, last[first < last], -1)
+    places = np.unique(least[np.cumsum(inside[:-1]) > 0] & np.uint64(2**32 - 1)).astype(np.int64)
+    again = (h[places[1:]] == h[places[:-1]]) & (np.diff(places) < WINDOW)
+    return np.union1d(places[np.concatenate([[True], ~again])[: len(places)]] + 1, bounds[1:][np.diff(bounds) > 0])
 
 
 def chunks(texts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,19 @@ def linked(texts, size):
     return sets, home
 
 
+def test_short_passages_share_chunks_wherever_they_stand():
+    """A passage of 51 words has a run of equal chunks of the needed length in any surroundings."""
+    def pieces(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ends = chunks.chunk_ends(data, np.array([0, len(data)])).tolist()
+        return [text[a:b] for a, b in zip([0, *ends], ends)]
+    for seed in range(400):
+        r = random.Random(seed)
+        passage, *around = (" ".join("".join(r.choices("abcdefghijklmnop", k=r.randint(2, 8))) for _ in range(51)) for _ in range(5))
+        one, two = pieces(f"{around[0]} {passage} {around[1]}"), pieces(f"{around[2]} {passage} {around[3]}")
+        assert sum(len(p) for p in one if p in two) >= chunks.LEAST
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, texts, size):
     sets, home = linked(texts, size)
