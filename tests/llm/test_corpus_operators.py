@@ -213,6 +213,17 @@ def test_license_notices(spark):
     assert text[r.start:r.end] == "This work is licensed under the GNU Public License, version 3"
 
 
+def test_license_coverage_is_of_the_whole_text():
+    scanner = licenses.Scanner(licenses.NOTICES, licenses.license_texts())
+    whole = dict(licenses.license_texts()[:-len(licenses.GNU)])
+    for name, text in whole.items():
+        (found,) = scanner.scan(f"Some words before it. {text} And some words after it.")
+        assert found[0] == name and found[1] > 0.95
+    sentence = whole["MIT"][whole["MIT"].index("Permission"):].split(", including")[0]
+    ((name, share, start, end),) = scanner.scan(sentence)
+    assert (name, start, end) == ("MIT", 0, len(sentence)) and share < 0.3
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     kept = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES[:-1]:
