@@ -8,7 +8,7 @@ it shares with an index names candidates and where they would start.
 A short notice is aligned word by word within a narrow band and must be there almost
 whole. A license text is followed from a shared run in both directions, past changes of
 a few words, so any longer passage of it is found, and ``coverage`` says how much of the
-license it is.
+license it is. Words that tell licenses apart, such as versions, must agree in both.
 A passage that several licenses share counts for the shortest of them.
 
 Only documents with a license have rows. Null and empty texts have none. Repeated
@@ -51,6 +51,8 @@ GNU_HEADER = (
     "published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is "
     "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or "
     "FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details.")
+TELLING = {"noncommercial", "commercial", "sharealike", "noderivatives", "noderivs", "nc", "sa", "nd", "lesser", "affero",
+           "mit", "isc", "bsd", "apache", "mozilla", "gnu"}
 WORDS = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 GRAM, WINDOW, BAND = 3, 3, 6
 COVERAGE = 0.8
@@ -65,6 +67,12 @@ def license_texts() -> list[tuple[str, str]]:
     return whole + [(name, GNU_HEADER.format(*of)) for name, of in GNU.items()]
 
 
+def telling(words: list[str]) -> set[str]:
+    """Versions and other words that tell licenses apart."""
+    return {w.removesuffix(".0") for before, w in zip(["", *words], words)
+            if w in TELLING or (w[0].isdigit() and ("." in w or before in ("version", "v")))}
+
+
 def winnow(words: np.ndarray, gram: int = GRAM) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the runs of words that winnowing keeps."""
     n = len(words) - gram + 1
@@ -158,7 +166,12 @@ class Scanner:
                 tried.add((k, at - offset))
                 name, notice = self.notices[k]
                 n, first, last = align(notice, words, at - offset)
-                if n >= COVERAGE * len(notice):
+                added, missing = last - first + 1 - n, len(notice) - n
+                if n - added < COVERAGE * len(notice):
+                    continue
+                start = first if words[first] == notice[0] else max(0, first - missing)
+                end = last if words[last] == notice[-1] else last + missing
+                if telling(words[start: end + 1]) == telling(notice):
                     yield n, n / len(notice), first, last, name
 
     def passages(self, words: list[str], codes: np.ndarray) -> Iterator[tuple[int, float, int, int, str]]:
@@ -174,7 +187,8 @@ class Scanner:
                 before, since, first = follow(text, words, offset - 1, at - 1, -1)
                 done[k].append((first, last, since, to))
                 n = before + after
-                if n >= PASSAGE and n >= COVERAGE * max(last - first + 1, to - since + 1):
+                if (n >= PASSAGE and n >= COVERAGE * max(last - first + 1, to - since + 1)
+                        and telling(words[first: last + 1]) == telling(text[since: to + 1])):
                     yield n, n / len(text), first, last, name
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:

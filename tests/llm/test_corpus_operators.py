@@ -224,6 +224,17 @@ def test_license_coverage_is_of_the_whole_text():
     assert (name, start, end) == ("MIT", 0, len(sentence)) and share < 0.3
 
 
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 7", None),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Released under the Example License", None)])
+def test_sibling_licenses_are_told_apart(text, name):
+    found = licenses.Scanner(licenses.NOTICES, licenses.license_texts()).scan(f"Note. {text}. The end.")
+    assert [f[0] for f in found] == [name] * bool(name)
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     kept = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES[:-1]:
