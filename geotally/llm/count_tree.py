@@ -11,12 +11,13 @@ sum over the largest coordinates of two tree nodes bounds all their pairs at onc
    length lie close together. So there is a tree for each shingle, of the documents that have
    it among their least busy fifth. Two sets of the wanted similarity always share one of
    these, so every link lies within a tree, and what very many texts repeat makes no tree.
+   The shingles of a shared passage often have the same documents; one such tree stands for all.
 3. Each document is compared with the first one of each of its trees. That alone joins
    groups of near copies, without all their pairs.
 4. Trees that still hold documents of different components get leaves of ``LEAF``
    documents. Pairs of leaves, then pairs of documents, survive where the bound allows.
-5. Every surviving pair is confirmed on the full sets, so neither hashing nor the
-   counters change the result.
+5. Surviving pairs meet the same bound over 65,536 groups, and what is left is confirmed
+   on the full sets. So neither hashing nor the counters change the result.
 
 Null and empty texts and null ids are linked with nothing. Rows that repeat an id go by
 their own texts. A text with fewer words than a shingle is one shingle.
@@ -36,7 +37,8 @@ from geotally.llm.corpus import documents, stored, text_of
 from geotally.llm.near_duplicates import components, full_sets, shingles
 
 GROUPS = 64         # coordinates of a point
-COUNTERS = 1 << 16  # shared counters of busy shingles; they settle an order, not the result
+FINER = 1 << 16     # groups for the last comparison before the full sets
+COUNTERS = 1 << 18  # shared counters of busy shingles; they settle an order, not the result
 LEAF = 64           # documents in a leaf of a tree
 
 
@@ -131,12 +133,20 @@ def pairs_of_leaves(percent: int):
     return run
 
 
-def across_components(trees: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components that the bound allows, from rows ``shingle, id, component, n, point``."""
-    mixed = trees.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("shingle")
+def different_trees(trees: DataFrame) -> DataFrame:
+    """One tree for each set of documents, from rows ``shingle, first, key``."""
+    marks = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
+    chosen = (trees.groupBy("shingle").agg(F.count("*").alias("k"), *marks)
+              .groupBy("k", "mark_0", "mark_1").agg(F.min("shingle").alias("shingle")).select("shingle"))
+    return trees.join(chosen, "shingle", "left_semi")
+
+
+def across_components(trees: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that the bound allows, from rows ``shingle, id, component`` and ``id, n, point``."""
     order = Window.partitionBy("shingle").orderBy("n", "component", "id")
     member = F.struct("id", "component", "n", "point")
-    leaves = (trees.join(mixed, "shingle").withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF))
+    mixed = trees.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    leaves = (trees.join(mixed.select("shingle"), "shingle", "left_semi").join(points, "id").withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF))
               .groupBy("shingle", "leaf").agg(
                   F.collect_list(member).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"),
                   F.min("component").alias("low"), F.max("component").alias("high"),
@@ -168,6 +178,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
         F.min("doc_id").alias("id"), F.first("key").alias("key"), F.first("n_shingles").alias("n"), F.first("point").alias("point")), "sets")
     trees = stored(least_busy(docs, shingle, percent, busy).repartition("shingle").sortWithinPartitions("shingle", "key")
                    .mapInArrow(shared_only, "shingle long, first long, key long"), "trees")
+    trees = stored(different_trees(trees), "different-trees")
 
     # Each document with the first one of its trees, where sizes and points allow a link.
     side = lambda x: sets.select(F.col("key").alias(f"key_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"point_{x}"))
@@ -180,17 +191,24 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
 
     def confirmed(some: DataFrame) -> DataFrame:
         asked = some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct()
-        full = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle), "full-sets")
-        side = lambda x: full.select(F.col("id").alias(x), F.col("runs").alias(f"r_{x}"))
-        shared = F.size(F.array_intersect("r_a", "r_b"))
-        return (some.join(side("a"), "a").join(side("b"), "b")
-                .where((F.size("r_a") > 0) & (100 * shared >= percent * (F.size("r_a") + F.size("r_b") - shared))).select("a", "b"))
+        groups = F.array_distinct(F.transform("runs", lambda run: (run.bitwiseAND(FINER - 1) - FINER // 2).cast("short")))
+        full = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle).withColumn("groups", groups), "full-sets")
+
+        def attached(pairs: DataFrame, column: str) -> DataFrame:
+            side = lambda x: full.select(F.col("id").alias(x), F.size("runs").alias(f"n_{x}"), F.col(column).alias(f"set_{x}"))
+            return pairs.join(side("a"), "a").join(side("b"), "b")
+
+        # Shingles of one document that fall into one group may hide each other: they all count as shared.
+        shared, hidden = F.size(F.array_intersect("set_a", "set_b")), F.col("n_a") - F.size("set_a")
+        possible = attached(some, "groups").where((100 + percent) * (shared + hidden) >= percent * (F.col("n_a") + F.col("n_b")))
+        return (attached(stored(possible.select("a", "b"), "possible"), "runs")
+                .where((F.col("n_a") > 0) & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))).select("a", "b"))
 
     links = stored(confirmed(pairs), "links")
     found = stored(components(links), "components")
-    members = (trees.select("shingle", "key").join(sets.drop("digest"), "key").join(found, "id", "left")
-               .select("shingle", "id", F.coalesce("component", "id").alias("component"), "n", "point"))
-    apart = stored(across_components(members, percent), "apart")
+    members = (trees.select("shingle", "key").join(sets.select("key", "id"), "key").join(found, "id", "left")
+               .select("shingle", "id", F.coalesce("component", "id").alias("component")))
+    apart = stored(across_components(members, sets.select("id", "n", "point"), percent), "apart")
     found = stored(components(links.union(confirmed(apart))), "components")
 
     home = sets.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
