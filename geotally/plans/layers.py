@@ -15,6 +15,7 @@ from geotally.functions.jvm import ensure_functions
 from geotally.operators.spatial import choose_grid, finite
 from geotally.session import fresh_output_dir
 from geotally.sources import geojson as J
+from geotally.sources.stored_layers import index_files
 from geotally.sources.tables import Tables
 
 LAYERS = ("states", "block_groups", "zip_areas", "council_districts")
@@ -127,8 +128,8 @@ def store_layer(layer: DataFrame, path: str, geom: str = "geom", mode: str = "er
                 partitions: int | None = None) -> str:
     """Writes a layer with per-feature boxes, range-partitioned and sorted by location.
 
-    Nearby features share files and row groups, so Parquet min/max statistics
-    on the box columns let a spatial filter skip most of the table.
+    Nearby features share files and row groups, and the box around each file is kept
+    beside them, so a map window reads only what lies near it.
     """
     boxed = G.with_bbox(layer, geom)
     cell = choose_grid(layer, geom).cell
@@ -136,6 +137,7 @@ def store_layer(layer: DataFrame, path: str, geom: str = "geom", mode: str = "er
     n = partitions or layer.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = keyed.repartitionByRange(int(n), "_place").sortWithinPartitions("_place", "xmin")
     ordered.drop("_place").write.mode(mode).parquet(path)
+    index_files(layer.sparkSession, path)
     return path
 
 
@@ -215,19 +217,25 @@ def detect_srid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect_srid_rows(t.layer_files)
 
 
-def ingest_layer(spark: SparkSession, layer: DataFrame, name: str, out: str) -> DataFrame:
+def ingest_layer(spark: SparkSession, layer: DataFrame, name: str, out: str, misplaced: DataFrame | None = None) -> DataFrame:
     """Checks one layer, stores its good rows (reprojected to 4326, boxed, clustered by
     location) under ``out/stored/name`` and its bad rows with a reason under
     ``out/quarantine/name``; returns one status row per feature.
 
+    ``misplaced`` names in ``gid`` the features whose SRID their metadata contradicts.
     Both outputs are replaced, so rerunning never duplicates rows.
     """
     checks = layer.select("*", *structure_checks("geom"))
+    if misplaced is None:
+        checks = checks.withColumn("_misplaced", F.lit(None).cast("boolean"))
+    else:
+        checks = checks.join(misplaced.select("gid", F.lit(True).alias("_misplaced")).distinct(), "gid", "left")
     reason = (
         F.when(F.col("geom").isNull(), F.lit("null geometry"))
         .when(F.col("srid").isNull() | ~F.col("srid").isin(*IDENTITY_SOURCES), F.lit("unsupported srid"))
         .when(~F.col("all_closed"), F.lit("ring not closed"))
         .when(~F.col("rings_long_enough"), F.lit("ring with fewer than four vertices"))
+        .when(F.col("_misplaced"), F.lit("srid differs from metadata"))
     )
     checks.withColumn("reason", reason).write.mode("overwrite").parquet(f"{out}/_checked/{name}")
     flagged = spark.read.parquet(f"{out}/_checked/{name}")
@@ -248,13 +256,19 @@ def load_layers(spark: SparkSession, tables_dir: str, output: str | None = None)
     """Ingests the four polygon layers: checks, reprojects to 4326, adds boxes, stores each
     layer clustered by location and quarantines bad rows with a reason.
 
+    The sources of each layer, with the EPSG codes from their metadata documents, are
+    stored beside the layers. A row whose SRID differs from its document's goes to quarantine.
     Outputs are replaced on every run, so rerunning never duplicates rows.
     """
+    from geotally.plans import provenance
+
     ensure_functions(spark)
     t = Tables(spark, tables_dir)
     out = output or fresh_output_dir(spark, "load_layers")
-    detect_srid_rows(t.layer_files).write.mode("overwrite").parquet(f"{out}/metadata")
-    reports = [ingest_layer(spark, getattr(t, name), name, out) for name in LAYERS]
+    provenance.documented_sources(t.layer_sources, t.layer_files).write.mode("overwrite").partitionBy("layer").parquet(f"{out}/metadata")
+    sources = spark.read.parquet(f"{out}/metadata")
+    misplaced = provenance.with_sources(provenance.layer_rows(t), sources).where(provenance.disagrees())
+    reports = [ingest_layer(spark, getattr(t, name), name, out, misplaced.where(F.col("layer") == name)) for name in LAYERS]
     result = reports[0]
     for r in reports[1:]:
         result = result.unionByName(r)
