@@ -2,8 +2,8 @@
 
 ``read_shapefile(spark, path)`` loads one ``.shp`` file or every ``.shp`` file of
 a folder into the layer schema: ``layer`` (file name without extension), ``gid``
-(1-based record number in its file), the ``.dbf`` attribute columns with
-lower-cased names, and ``geom`` as a multipolygon in nested arrays (polygons,
+(the attribute of that name, else the 1-based record number in its file), the other
+``.dbf`` attribute columns with lower-cased names, and ``geom`` as a multipolygon in nested arrays (polygons,
 rings with the shell first, vertices, ``[x, y]``).
 
 The work is split by record ranges read from the ``.shx`` index, so a large
@@ -85,7 +85,7 @@ def _sibling(fs: pafs.FileSystem, shp: str, ext: str) -> str | None:
     return None
 
 
-def _list_shapefiles(path: str) -> list[str]:
+def list_shapefiles(path: str) -> list[str]:
     fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.File:
@@ -185,12 +185,12 @@ def _parse_value(field: DbfField, raw: bytes, encoding: str):
 
 def _schema_from_fields(fields: list[DbfField]) -> StructType:
     names = [f.name for f in fields]
-    reserved = {"layer", "gid", "geom"}
+    reserved = {"layer", "geom"}
     if len(set(names)) != len(names) or reserved & set(names):
         raise ValueError(f"attribute names clash after lower-casing: {names}")
     return StructType(
-        [StructField("layer", StringType(), False), StructField("gid", LongType(), False)]
-        + [StructField(f.name, f.spark_type(), True) for f in fields]
+        [StructField("layer", StringType(), False), StructField("gid", LongType(), "gid" in names)]
+        + [StructField(f.name, f.spark_type(), True) for f in fields if f.name != "gid"]
         + [StructField("geom", POLY, True)]
     )
 
@@ -269,7 +269,7 @@ class ShapefileDataSource(DataSource):
         path = self.options.get("path")
         if not path:
             raise ValueError("a shapefile path is required")
-        files = _list_shapefiles(path)
+        files = list_shapefiles(path)
         if not files:
             raise FileNotFoundError(f"no .shp file under {path}")
         return files
@@ -330,6 +330,7 @@ class ShapefileReader(DataSourceReader):
         encoding = _encoding(fs, split.shp, self.encoding)
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
 
+        numbered = any(f.name == "gid" for f in fields)
         i = 0
         with fs.open_input_file(split.shp) as shp:
             while i < count:
@@ -350,7 +351,8 @@ class ShapefileReader(DataSourceReader):
                     start = int(offsets[k]) - base + 8
                     columns["geom"].append(parse_shape(chunk[start:start + int(lengths[k])]))
                     columns["layer"].append(split.layer)
-                    columns["gid"].append(split.start + k + 1)
+                    if not numbered:
+                        columns["gid"].append(split.start + k + 1)
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
                 i = j
 
