@@ -49,9 +49,11 @@ def zcta_feature_rows(zips: DataFrame) -> DataFrame:
     )
 
 
-def _features(rows: DataFrame, props: list[str]) -> DataFrame:
-    return rows.select("id", J.feature(F.col("id"), F.col("geometry"),
-                                       F.struct(*[F.col(c) for c in props])).alias("feature"))
+def _features(rows: DataFrame, props: list[str], key: str | None = None) -> DataFrame:
+    """``id, feature``, and the column ``key`` under that name when one is given."""
+    keyed = [F.col(key).alias("key")] if key else []
+    return rows.select("id", *keyed, J.feature(F.col("id"), F.col("geometry"),
+                                               F.struct(*[F.col(c) for c in props])).alias("feature"))
 
 
 def state_features(spark: SparkSession, tables_dir: str, list_name: str = "states",
@@ -82,6 +84,23 @@ def zcta_features(spark: SparkSession, tables_dir: str, list_name: str = "zips_5
     return stored.select("id", "zipcode", F.to_json("geometry").alias("geometry"))
 
 
+def publish_key_files(spark: SparkSession, path: str, states: DataFrame, zip_areas: DataFrame, output: str | None = None) -> DataFrame:
+    """Publishes, for each key file of a folder, the areas that it selects as one FeatureCollection.
+
+    ``states.txt`` selects states by postal code, files named ``zips_*`` select ZIP areas by
+    code, other files are skipped. Returns ``file, id, code``, each area once a file. A file that selects
+    nothing gives an empty collection.
+    """
+    files, keys = K.read_key_files(spark, path)
+    of_states, of_zips = F.col("file") == "states.txt", F.col("file").startswith("zips_")
+    by_state = keys.where(of_states).join(_features(state_feature_rows(states), ["stusps", "name"], "stusps"), "key")
+    by_zip = keys.where(of_zips).join(_features(zcta_feature_rows(zip_areas), ["zipcode"], "zipcode"), "key")
+    stored = publish(
+        spark, "publish_key_files", by_state.unionByName(by_zip).select("file", "id", F.col("key").alias("code"), "feature"),
+        lambda s, out: J.write_documents(s, files.where(of_states | of_zips), out, key="file", order_by=["id"]), output)
+    return stored.select("file", "id", "code")
+
+
 def concat_layers(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """All state features and all ZIP features in one collection, every state first.
 

@@ -6,6 +6,7 @@ import os
 from urllib.parse import urlparse
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
@@ -15,3 +16,10 @@ def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), os.path.abspath(path)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder, empty ones included, in any store that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(f.getPath().getName() for f in found if f.isFile() and not f.getPath().getName().startswith(("_", ".")))

@@ -17,9 +17,8 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geotally.sources.files import filesystem
 
@@ -180,33 +179,51 @@ def write_json_records(df: DataFrame, path: str, *, single: bool = False) -> str
     return write_json_array(df.select(record(df.columns).alias("record")), path, single=single)
 
 
-FEATURE_SCHEMA = (
-    "struct<type:string,features:array<struct<type:string,id:string,"
-    "geometry:string,properties:string>>>"
-)
+def write_documents(features: DataFrame, keys: DataFrame, path: str, *, key: str, order_by: Sequence[str]) -> str:
+    """Writes one FeatureCollection for each value of ``key`` in ``keys``, all in one job.
+
+    ``features`` has ``key``, ``feature`` and the columns of ``order_by``. A key without features gets an
+    empty collection. Each document is one file under ``<path>/<key>=<value>``; only
+    sorting and writing a document's lines is one task's work.
+    """
+    order = F.struct(*order_by)
+    name = F.coalesce(F.col(key), F.lit("")).alias(key)
+    none = F.lit(None).cast(features.select(order.alias("at")).schema["at"].dataType)
+    frame = keys.select(name).distinct().select(key, F.inline(F.array(
+        F.struct(F.lit(0).alias("part"), none.alias("at"), F.lit(COLLECTION_HEADER).alias("value")),
+        F.struct(F.lit(2).alias("part"), none.alias("at"), F.lit(COLLECTION_FOOTER).alias("value")))))
+    lines = frame.union(features.select(name, F.lit(1), order, "feature"))
+    place = F.row_number().over(Window.partitionBy(key).orderBy("part", "at"))
+    comma = F.when((F.col("part") == 1) & (place > 2), ",").otherwise("")
+    (lines.select(key, F.concat(comma, F.col("value")).alias("value"))
+     .write.mode("errorifexists").option("compression", "none").partitionBy(key).text(path))
+    return path
+
+
+FEATURE = "struct<type:string,id:string,geometry:string,properties:string>"
+
+
+def _entries(spark: SparkSession, path: str, header: str, footer: str) -> DataFrame:
+    """``document, entry``: the serialised objects of all documents under ``path``, read line by line."""
+    line = F.col("value")
+    entry = (F.when(line.startswith(header), F.substring(line, len(header) + 1, 2**31 - 1))
+             .when(line.startswith(","), F.substring(line, 2, 2**31 - 1)).otherwise(line))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("document"), entry.alias("entry"))
+    return lines.where(~F.col("entry").isin("", footer))
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """Features parsed back from every document under ``path``.
+    """Features parsed back from every document that this module wrote under ``path``.
 
-    Columns: ``document`` (file), ``position`` (index within it), ``id``,
-    ``geometry`` and ``properties`` as JSON text.
+    Columns: ``document`` (file), ``id``, and ``geometry`` and ``properties`` as JSON text.
     """
-    docs = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("document"), F.from_json("value", FEATURE_SCHEMA).alias("doc")
-    )
-    exploded = docs.select("document", F.posexplode("doc.features").alias("position", "f"))
-    return exploded.select("document", "position", "f.id", "f.geometry", "f.properties")
+    parsed = _entries(spark, path, COLLECTION_HEADER, COLLECTION_FOOTER).select("document", F.from_json("entry", FEATURE).alias("f"))
+    return parsed.select("document", "f.id", "f.geometry", "f.properties")
 
 
 def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Objects parsed back from every JSON array document under ``path``.
+    """Objects parsed back from every JSON array document that this module wrote under ``path``.
 
     ``schema`` is a DDL column list such as ``"a string, b int"``.
     """
-    struct = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else None
-    element = struct if struct is not None else spark.createDataFrame([], schema).schema
-    docs = spark.read.text(path, wholetext=True).select(
-        F.from_json("value", T.ArrayType(element)).alias("rows")
-    )
-    return docs.select(F.explode("rows").alias("r")).select("r.*")
+    return _entries(spark, path, ARRAY_HEADER, ARRAY_FOOTER).select(F.from_json("entry", schema).alias("r")).select("r.*")
