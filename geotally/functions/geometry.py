@@ -244,6 +244,11 @@ def intersection_area(a, b) -> Column:
     return call("gt_intersection_area", _col(a), _col(b))
 
 
+def distance(geom, x, y) -> Column:
+    """Planar distance from an area to a point, 0 on its border and inside; NULL for an empty area."""
+    return call("gt_distance", _col(geom), _col(x), _col(y))
+
+
 def jts_area(geom) -> Column:
     """Planar area as JTS computes it (used where a ratio must match a JTS intersection area)."""
     return call("gt_area", _col(geom))

@@ -33,6 +33,7 @@ FUNCTIONS = {
     "gt_intersects": ("Intersects", T.BooleanType()),
     "gt_intersection_area": ("IntersectionArea", T.DoubleType()),
     "gt_area": ("Area", T.DoubleType()),
+    "gt_distance": ("Distance", T.DoubleType()),
     "gt_simplify_preserve_topology": ("SimplifyPreserveTopology", POLY),
     "gt_reduce_precision": ("ReducePrecision", POLY),
     "gt_is_valid": ("IsValid", T.BooleanType()),

@@ -14,6 +14,7 @@ from geotally.functions import geometry as G
 from geotally.functions import rates as R
 from geotally.operators import census as C
 from geotally.operators import events as E
+from geotally.operators.nearest import nearest_areas
 from geotally.operators.spatial import locate_points
 from geotally.plans.publish import publish
 from geotally.sources import geojson as J
@@ -248,6 +249,21 @@ def filter_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located.select("case_no", "filing_date", "bg_gid")
 
 
+def assign_lost_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case rows whose point no block group strictly contains, each with the nearest block group.
+
+    Cases on borders, in lakes and outside the layer are lost to strict containment;
+    with this job and :func:`filter_contains` every located case has one block group.
+    Each place is searched once, however many cases it has.
+    """
+    t = Tables(spark, tables_dir)
+    areas = t.block_groups.select(F.col("gid").alias("bg_gid"), "geom")
+    cases = E.located_cases(t.eviction_cases.select("case_no", "filing_date", E.POINT)).where("x <> 0 or y <> 0")
+    places = cases.select("x", "y").distinct()
+    lost = places.join(locate_points(places, areas), ["x", "y"], "left_anti")
+    return cases.join(nearest_areas(lost, areas, key="bg_gid"), ["x", "y"]).select("case_no", "filing_date", "bg_gid", "distance")
+
+
 def contains_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every county spine row with the case rows strictly inside its area in its year;
     spine rows without a case keep one row with NULL case columns."""
