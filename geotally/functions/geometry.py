@@ -135,6 +135,15 @@ def area(geom) -> Column:
     return F.when(g.isNull(), F.lit(None).cast("double")).otherwise(total / 2.0)
 
 
+def perimeter(geom) -> Column:
+    """Planar length of all rings, holes included."""
+    def length(ring):
+        steps = F.zip_with(ring, _next_vertices(ring), lambda a, b: F.hypot(a[0] - b[0], a[1] - b[1]))
+        return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+
+    return F.aggregate(F.transform(F.flatten(_col(geom)), length), F.lit(0.0), lambda total, ring: total + ring)
+
+
 def centroid(geom) -> tuple[Column, Column]:
     """Area-weighted centroid ``(cx, cy)`` of all polygons together, holes subtracted.
 
@@ -240,6 +249,16 @@ def intersects(a, b) -> Column:
     return call("gt_intersects", _col(a), _col(b))
 
 
+def intersection(a, b) -> Column:
+    """The region that two areas share; lines and points where they only touch are left out."""
+    return call("gt_intersection", _col(a), _col(b))
+
+
+def union(areas) -> Column:
+    """An array of areas as one area without the borders between them."""
+    return call("gt_union", _col(areas))
+
+
 def intersection_area(a, b) -> Column:
     return call("gt_intersection_area", _col(a), _col(b))
 

@@ -31,6 +31,8 @@ FUNCTIONS = {
     "gt_pack": ("Pack", T.BinaryType()),
     "gt_locate_packed": ("LocatePacked", T.IntegerType()),
     "gt_intersects": ("Intersects", T.BooleanType()),
+    "gt_intersection": ("Intersection", POLY),
+    "gt_union": ("Union", POLY),
     "gt_intersection_area": ("IntersectionArea", T.DoubleType()),
     "gt_area": ("Area", T.DoubleType()),
     "gt_distance": ("Distance", T.DoubleType()),
