@@ -211,3 +211,18 @@ def shared_areas(left: DataFrame, right: DataFrame, *, left_geom: str, right_geo
     pairs = polygon_pairs(left, right, left_geom=left_geom, right_geom=right_geom, grid=grid)
     area = G.intersection_area(F.col(right_geom), F.col(left_geom))
     return pairs.withColumn("shared_area", area).where(F.col("shared_area") > 0)
+
+
+def neighbours(layer: DataFrame, key: str, geom: str = "geom") -> DataFrame:
+    """``<key>, neighbour`` for areas that share at least one point; every area is its own neighbour.
+
+    Each pair of areas is tested once and returned in both directions.
+    """
+    left = layer.select(F.col(key).alias("_left"), F.col(geom).alias("_left_geom"))
+    right = layer.select(F.col(key).alias("_right"), F.col(geom).alias("_right_geom"))
+    grid = choose_grid(layer, geom)
+    pairs = polygon_pairs(left, right, left_geom="_left_geom", right_geom="_right_geom", grid=grid).where("_left < _right")
+    touching = pairs.where(G.intersects("_left_geom", "_right_geom")).select("_left", "_right")
+    both = touching.select(F.inline(F.array(F.struct(F.col("_left").alias(key), F.col("_right").alias("neighbour")),
+                                            F.struct(F.col("_right").alias(key), F.col("_left").alias("neighbour")))))
+    return both.union(layer.select(key, key))
