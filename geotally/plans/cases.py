@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from geotally.plans import evictions as EV
 from geotally.plans.publish import materialise
 from geotally.session import fresh_output_dir
 from geotally.sources import geojson as J
-from geotally.sources.case_table import CASE_COLUMNS, CaseTable
+from geotally.sources.case_table import CASE_COLUMNS, CaseTable, YearTable
 from geotally.sources.tables import Tables
 
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1)
@@ -112,6 +113,8 @@ def upsert_eviction_cases(spark: SparkSession, tables_dir: str, cutoff: dt.datet
 
 # --- incremental rate refresh -----------------------------------------------
 
+RATE_SCHEMA = ("gid string, filing_year int, id string, geog_name string, n_filings bigint, filing_rate decimal(18,2), "
+               "owner_count int, renter_count int")
 RATE_COLUMNS = ["id", "geog_name", "filing_year", "n_filings", "filing_rate", "owner_count", "renter_count"]
 
 
@@ -128,15 +131,24 @@ def rate_table_with_keys(spine, cases, block_groups, tracts, census) -> DataFram
     )
 
 
-def refresh_rates(stored: DataFrame, spine: DataFrame, batch_cases: DataFrame) -> DataFrame:
-    """Adds a batch of cases to a stored rate table (with gid and filing_year).
+def refresh_table(table: YearTable, spine: DataFrame, batch_cases: DataFrame) -> list[int]:
+    """Adds a batch of cases to a stored rate table and returns the years that were rewritten.
 
     Filing counts are additive, so only the area-years that receive a batch case
     are recomputed: their count grows by the batch's count and the rate follows.
-    Every other row is carried over unchanged.
+    Years without a batch case keep their files.
     """
     areas = spine.dropDuplicates(["gid", "filing_year"]).select("gid", "filing_year", "geom")
-    delta = E.count_in_areas(batch_cases, areas, keys=["gid"], by_year=True).withColumnRenamed("n_filings", "dn")
+    counts = E.count_in_areas(batch_cases, areas, keys=["gid"], by_year=True).withColumnRenamed("n_filings", "dn")
+    delta = materialise(table.spark, counts, f"{table.root}/batches/{uuid.uuid4().hex}")
+    years = [r["filing_year"] for r in delta.select("filing_year").distinct().collect()]
+    if years:
+        table.replace_years(with_batch(table.read().where(F.col("filing_year").isin(years)), delta), years)
+    return years
+
+
+def with_batch(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Stored rates with ``dn`` more filings where the batch has some; all other rows unchanged."""
     joined = stored.join(delta, ["gid", "filing_year"], "left")
     touched = F.col("dn").isNotNull()
     n = F.when(touched, F.col("n_filings") + F.col("dn")).otherwise(F.col("n_filings")).cast("long")
@@ -148,16 +160,14 @@ def refresh_rates(stored: DataFrame, spine: DataFrame, batch_cases: DataFrame) -
 def incremental_rate_refresh(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                              output: str | None = None) -> DataFrame:
     """Builds the city rate table from cases recorded before ``cutoff``, refreshes it with
-    the later batch (recomputing only the area-years the batch touches) and republishes
-    the JSON array."""
+    the later batch (recomputing only the area-years the batch touches, and rewriting only
+    their years' files) and republishes the JSON array."""
     t = Tables(spark, tables_dir)
     out = output or fresh_output_dir(spark, "incremental_rate_refresh")
-    cases = t.eviction_cases
-    before = cases.where(F.col("recorded_at") < F.lit(cutoff))
-    after = cases.where(F.col("recorded_at") >= F.lit(cutoff))
-    stored = materialise(
-        spark, rate_table_with_keys(t.city_years, before, t.block_groups, t.tracts, t.housing_census),
-        f"{out}/v1")
-    refreshed = materialise(spark, refresh_rates(stored, t.city_years, after), f"{out}/v2")
-    J.write_json_records(refreshed.select(*RATE_COLUMNS), f"{out}/document", single=True)
-    return refreshed.select(*RATE_COLUMNS)
+    before = t.eviction_cases.where(F.col("recorded_at") < F.lit(cutoff))
+    after = t.eviction_cases.where(F.col("recorded_at") >= F.lit(cutoff))
+    table = YearTable(spark, f"{out}/rates", RATE_SCHEMA)
+    table.replace_all(rate_table_with_keys(t.city_years, before, t.block_groups, t.tracts, t.housing_census))
+    refresh_table(table, t.city_years, after)
+    J.write_json_records(table.read().select(*RATE_COLUMNS), f"{out}/document", single=True)
+    return table.read().select(*RATE_COLUMNS)

@@ -17,6 +17,7 @@ from geotally.operators import events as E
 from geotally.operators.nearest import nearest_areas
 from geotally.operators.spatial import locate_points
 from geotally.plans.publish import publish
+from geotally.session import work_dir
 from geotally.sources import geojson as J
 from geotally.sources.tables import Tables
 
@@ -154,18 +155,15 @@ def combined_rows(county_years, cases, block_groups, tracts, census, countyfp: s
         "cx",
         "cy",
     )
-    d = base.select(
-        F.lit("d").alias("kind"), F.concat(F.lit("d_"), "bid").alias("feature_id"),
-        "region", "n_households", "owner_count", "renter_count", "renter_rate",
-        F.lit(None).cast("map<string,struct<n_filings:bigint,filing_rate:bigint>>").alias("evictions"),
-        "shape", F.lit(None).cast("double").alias("cx"), F.lit(None).cast("double").alias("cy"),
-    )
-    e = base.select(
-        F.lit("e").alias("kind"), F.concat(F.lit("e_"), "bid").alias("feature_id"),
-        "region", "n_households", "owner_count", "renter_count", "renter_rate",
-        "evictions", F.lit(None).cast(G.POLY).alias("shape"), "cx", "cy",
-    )
-    return d.unionByName(e)
+    # Both features of a block group come from one row, so the joins above run once.
+    shared = ["region", "n_households", "owner_count", "renter_count", "renter_rate"]
+
+    def row(kind: str, own: list[str]) -> F.Column:
+        rest = [F.col(c) if c in own else F.lit(None).cast(base.schema[c].dataType) for c in ("evictions", "shape", "cx", "cy")]
+        return F.struct(F.lit(kind).alias("kind"), F.concat(F.lit(f"{kind}_"), "bid").alias("feature_id"), *shared,
+                        *[c.alias(n) for c, n in zip(rest, ("evictions", "shape", "cx", "cy"), strict=True)])
+
+    return base.select(F.inline(F.array(row("d", ["shape"]), row("e", ["evictions", "cx", "cy"]))))
 
 
 def combined_features(rows: DataFrame) -> DataFrame:
@@ -310,10 +308,12 @@ def geocode_quality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col(E.POINT).isNull(), 1)).alias("n_null_point"),
         F.count(F.when(F.col(E.POINT).isNotNull() & F.col("x").isNull(), 1)).alias("n_malformed"),
     )
-    placed = locate_points(
-        E.located_cases(t.eviction_cases).select("x", "y").distinct(),
-        t.block_groups.select("gid", "geom"),
-    ).select("x", "y").distinct().withColumn("placed", F.lit(True))
+    # Read once more for the placed points; the saved table spares a second scan of all cases.
+    work_dir(spark)
+    pre = pre.checkpoint()
+    places = pre.where(F.col("x").isNotNull()).select("x", "y").distinct()
+    placed = (locate_points(places, t.block_groups.select("gid", "geom"))
+              .select("x", "y").distinct().withColumn("placed", F.lit(True)))
     flagged = pre.join(placed, ["x", "y"], "left")
     zero = (F.col("x") == 0) & (F.col("y") == 0)
     is_placed = F.coalesce(F.col("placed"), F.lit(False))
@@ -336,11 +336,10 @@ def cases_on_borders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Case rows whose point lies exactly on a block-group edge or vertex, with the
     number of block groups whose boundary holds it."""
     t = Tables(spark, tables_dir)
-    pts = E.located_cases(t.eviction_cases)
-    distinct = pts.select("x", "y").distinct()
-    touching = locate_points(distinct, t.block_groups.select("gid", "geom"), where="boundary")
-    per_point = touching.groupBy("x", "y").agg(F.count(F.lit(1)).cast("int").alias("n_touching"))
-    return pts.join(per_point, ["x", "y"], "inner").select("case_no", "filing_date", "n_touching")
+    rows = E.located_cases(t.eviction_cases.select("case_no", "filing_date", E.POINT)).drop(E.POINT)
+    touching = locate_points(rows.withColumn("row", F.monotonically_increasing_id()), t.block_groups.select("gid", "geom"), where="boundary")
+    return (touching.groupBy("row", "case_no", "filing_date").agg(F.count(F.lit(1)).cast("int").alias("n_touching"))
+            .select("case_no", "filing_date", "n_touching"))
 
 
 def county_year_totals(spark: SparkSession, tables_dir: str, first_year: int = FIRST_YEAR,

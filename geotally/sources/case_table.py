@@ -1,4 +1,4 @@
-"""A stored case table that can be merged into, all or nothing.
+"""Stored tables by filing year that are changed all or nothing, and the case table among them.
 
 Layout under the table folder::
 
@@ -80,10 +80,13 @@ class FileStore:
         return [st.getPath().getName() for st in self.fs.listStatus(p)]
 
 
-class CaseTable:
-    def __init__(self, spark: SparkSession, root: str):
+class YearTable:
+    """Rows with a ``filing_year``, one folder a year, of which a change replaces only some."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.fs = FileStore(spark, self.root)
 
     # -- versions ----------------------------------------------------------
@@ -101,8 +104,8 @@ class CaseTable:
     def read(self) -> DataFrame:
         parts = list(self.manifest()["parts"].values())
         if not parts:
-            return self.spark.createDataFrame([], CASE_SCHEMA)
-        return self.spark.read.schema(CASE_SCHEMA).parquet(*[f"{self.root}/{p}" for p in parts])
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in parts])
 
     def _commit(self, manifest: dict) -> None:
         v = manifest["version"]
@@ -113,7 +116,7 @@ class CaseTable:
     def _write_years(self, rows: DataFrame) -> dict[str, str]:
         """Writes rows partitioned by year into a fresh part folder; returns year -> folder."""
         part = f"parts/{uuid.uuid4().hex}"
-        rows.select(*CASE_COLUMNS).withColumn("year", F.col("filing_year")).write.mode(
+        rows.withColumn("year", F.col("filing_year")).write.mode(
             "errorifexists").partitionBy("year").parquet(f"{self.root}/{part}")
         years = [r["year"] for r in self.spark.read.parquet(f"{self.root}/{part}").select("year").distinct().collect()]
         return {str(y): f"{part}/year={y}" for y in years}
@@ -126,6 +129,18 @@ class CaseTable:
         batches = [batch_id] if batch_id else []
         self._commit({"version": current["version"] + 1, "parts": parts, "batches": batches})
 
+    def replace_years(self, rows: DataFrame, years: list[int], batch_id: str | None = None) -> None:
+        """Makes ``rows`` the content of the given years; all other years keep their files."""
+        current = self.manifest()
+        kept = {y: part for y, part in current["parts"].items() if int(y) not in years}
+        batches = current["batches"] + ([batch_id] if batch_id else [])
+        self._commit({"version": current["version"] + 1, "parts": kept | self._write_years(rows), "batches": batches})
+
+
+class CaseTable(YearTable):
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, CASE_SCHEMA)
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merges one batch of collapsed case rows (one per case_no, with ``copies``).
 
@@ -141,14 +156,11 @@ class CaseTable:
         stored = f"{self.root}/batches/{uuid.uuid4().hex}"
         batch.select(*CASE_COLUMNS).write.parquet(stored)
         b = self.spark.read.schema(CASE_SCHEMA).parquet(stored).alias("b")
-        hit_years = base.join(b.select("case_no"), "case_no", "left_semi").select("filing_year")
-        touched = {str(r["filing_year"]) for r in
-                   hit_years.union(b.select("filing_year")).distinct().collect()}
-        years_in_base = [int(y) for y in current["parts"] if y in touched]
-        base_touched = base.where(F.col("filing_year").isin(years_in_base)) if years_in_base else base.limit(0)
-        moved = base.join(b.select("case_no"), "case_no", "left_semi")
-        candidates = base_touched.unionByName(moved).dropDuplicates(["case_no"]).alias("s")
-        joined = candidates.join(b, F.col("s.case_no") == F.col("b.case_no"), "full_outer")
+        # The years of stored cases that the batch repeats: only two columns of the table are read for them.
+        hit = base.select("case_no", "filing_year").join(b.select("case_no"), "case_no", "left_semi").select("filing_year")
+        touched = [r["filing_year"] for r in hit.union(b.select("filing_year")).distinct().collect()]
+        s = base.where(F.col("filing_year").isin(touched)).alias("s")
+        joined = s.join(b, F.col("s.case_no") == F.col("b.case_no"), "full_outer")
         take_batch = F.col("s.case_no").isNull() | (
             F.col("b.case_no").isNotNull() & (F.col("b.recorded_at") >= F.col("s.recorded_at")))
         merged = joined.select(*[
@@ -156,11 +168,5 @@ class CaseTable:
             for c in CASE_COLUMNS if c != "copies"
         ], (F.coalesce(F.col("s.copies"), F.lit(0)) + F.coalesce(F.col("b.copies"), F.lit(0))).alias("copies"))
         # Rows of touched years that the batch does not change are rewritten as they were.
-        parts = dict(current["parts"])
-        for y in touched:
-            parts.pop(y, None)
-        new_parts = self._write_years(merged.where(F.col("filing_year").isNotNull()))
-        parts.update(new_parts)
-        self._commit({"version": current["version"] + 1, "parts": parts,
-                      "batches": current["batches"] + [batch_id]})
+        self.replace_years(merged.where(F.col("filing_year").isNotNull()), touched, batch_id)
         return True

@@ -6,6 +6,7 @@ half-up rounding, and the centroid are recomputed here independently.
 """
 
 import collections
+import datetime as dt
 import math
 import os
 from decimal import Decimal
@@ -16,7 +17,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from geotally.operators import events
-from geotally.plans import evictions
+from geotally.plans import cases, evictions
+from geotally.sources.case_table import YearTable
 from geotally.sources.tables import Tables
 
 from . import brute
@@ -93,7 +95,6 @@ def test_eviction_point_features(spark, folder, tmp_path):
 
 
 def test_incremental_refresh_equals_full_rate_table(spark, folder, tmp_path):
-    from geotally.plans import cases
 
     refreshed = cases.incremental_rate_refresh(spark, folder, output=str(tmp_path / "inc")).collect()
     full = evictions.eviction_rate_table(spark, folder, output=str(tmp_path / "full")).collect()
@@ -168,3 +169,18 @@ def test_yearly_map_holds_every_spine_year(spark, folder):
         expected[r.block_group_name][year] = expected[r.block_group_name].get(year, 0) + int(r.n_filings)
     got = {r.block_group_name: dict(r.evictions) for r in evictions.yearly_map(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def test_a_refresh_leaves_the_files_of_other_years(spark, tmp_path):
+    square = [[[[0.0, 0.0], [0.0, 9.0], [9.0, 9.0], [9.0, 0.0], [0.0, 0.0]]]]
+    spine = spark.createDataFrame([("1", y, square) for y in (2016, 2017, 2018)], "gid string, filing_year int, geom array<array<array<array<double>>>>")
+    rows = [("1", y, f"{y}a", "a", 4, Decimal("50.00"), 1, 8) for y in (2016, 2017, 2018)]
+    table = YearTable(spark, str(tmp_path / "rates"), cases.RATE_SCHEMA)
+    table.replace_all(spark.createDataFrame(rows, cases.RATE_SCHEMA))
+    before = table.manifest()["parts"]
+    batch = spark.createDataFrame([(dt.date(2017, 5, 1), "x", [1.0, 1.0])] * 2, "filing_date date, defendant_address string, defendant_address_point array<double>")
+    assert cases.refresh_table(table, spine, batch) == [2017]
+    after = table.manifest()["parts"]
+    assert {y for y in before if before[y] != after[y]} == {"2017"}
+    assert sorted((r.filing_year, r.n_filings, str(r.filing_rate)) for r in table.read().collect()) == [
+        (2016, 4, "50.00"), (2017, 6, "75.00"), (2018, 4, "50.00")]
