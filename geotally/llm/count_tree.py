@@ -12,8 +12,9 @@ sum over the largest coordinates of two tree nodes bounds all their pairs at onc
    it among their least busy fifth. Two sets of the wanted similarity always share one of
    these, so every link lies within a tree, and what very many texts repeat makes no tree.
    The shingles of a shared passage often have the same documents; one such tree stands for all.
-3. Each document is compared with the first one of each of its trees. That alone joins
-   groups of near copies, without all their pairs.
+3. Each document is compared with the centre of each of its trees: the one with the largest
+   share of shingles that others have, as an original has among its edited copies. That
+   joins groups of near copies without all their pairs.
 4. Trees that still hold documents of different components get leaves of ``LEAF``
    documents. Pairs of leaves, then pairs of documents, survive where the bound allows.
 5. Surviving pairs meet the same bound over 65,536 groups, and what is left is confirmed
@@ -36,7 +37,7 @@ from pyspark.sql import functions as F
 from geotally.llm.corpus import documents, stored, text_of
 from geotally.llm.near_duplicates import components, full_sets, shingles
 
-GROUPS = 64         # coordinates of a point
+GROUPS = 128        # coordinates of a point
 FINER = 1 << 16     # groups for the last comparison before the full sets
 COUNTERS = 1 << 18  # shared counters of busy shingles; they settle an order, not the result
 LEAF = 64           # documents in a leaf of a tree
@@ -89,24 +90,21 @@ def least_busy(docs: DataFrame, size: int, percent: int, busy: np.ndarray) -> Da
 
 
 def shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by shingle and key, those of shingles with several keys, and the first key of each such shingle.
+    """From rows sorted by shingle and key, those of shingles with several keys.
 
     The last row of a batch waits for the next one, which may go on with its shingle.
     """
-    shingle, key, first, done = np.empty(0, np.int64), np.empty(0, np.int64), None, False
+    shingle, key, done = np.empty(0, np.int64), np.empty(0, np.int64), False
     for batch in batches:
         shingle, key = np.append(shingle, batch[0].to_numpy()), np.append(key, batch[1].to_numpy())
         different = np.append(True, (shingle[1:] != shingle[:-1]) | (key[1:] != key[:-1]))
         shingle, key = shingle[different], key[different]
-        begins = np.append(True, shingle[1:] != shingle[:-1])
-        firsts = key[np.maximum.accumulate(np.where(begins, np.arange(len(key)), 0))]
-        if first is not None:
-            firsts[: np.flatnonzero(np.append(begins[1:], True))[0] + 1] = first
-        several = ~begins | np.append(~begins[1:], False)
+        same = shingle[1:] == shingle[:-1]
+        several = np.append(False, same) | np.append(same, False)
         out = several.copy()
         out[0] &= not done
-        done, first = bool(several[-1]) or (done and len(key) == 1), firsts[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (shingle, firsts, key)], names=["shingle", "first", "key"])
+        done = bool(several[-1]) or (done and len(key) == 1)
+        yield pa.RecordBatch.from_arrays([pa.array(shingle[out]), pa.array(key[out])], names=["shingle", "key"])
         shingle, key = shingle[-1:], key[-1:]
 
 
@@ -134,7 +132,7 @@ def pairs_of_leaves(percent: int):
 
 
 def different_trees(trees: DataFrame) -> DataFrame:
-    """One tree for each set of documents, from rows ``shingle, first, key``."""
+    """One tree for each set of documents, from rows ``shingle, key``."""
     marks = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     chosen = (trees.groupBy("shingle").agg(F.count("*").alias("k"), *marks)
               .groupBy("k", "mark_0", "mark_1").agg(F.min("shingle").alias("shingle")).select("shingle"))
@@ -177,13 +175,15 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     sets = stored(usable.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("key").alias("key"), F.first("n_shingles").alias("n"), F.first("point").alias("point")), "sets")
     trees = stored(least_busy(docs, shingle, percent, busy).repartition("shingle").sortWithinPartitions("shingle", "key")
-                   .mapInArrow(shared_only, "shingle long, first long, key long"), "trees")
-    trees = stored(different_trees(trees), "different-trees")
+                   .mapInArrow(shared_only, "shingle long, key long"), "trees")
+    central = trees.groupBy("key").agg(F.count("*").alias("shared")).join(sets.select("key", "n"), "key").select("key", (F.col("shared") / F.col("n")).alias("share"))
+    trees = stored(different_trees(trees).join(central, "key"), "different-trees")
 
-    # Each document with the first one of its trees, where sizes and points allow a link.
+    # Each document with the centre of its trees, where sizes and points allow a link.
     side = lambda x: sets.select(F.col("key").alias(f"key_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"point_{x}"))
-    firsts = trees.where("first <> key").select(F.col("first").alias("key_a"), F.col("key").alias("key_b")).distinct()
-    pairs = stored(firsts.join(side("a"), "key_a").join(side("b"), "key_b")
+    centres = trees.groupBy("shingle").agg(F.max_by("key", F.struct("share", "key")).alias("key_a"))
+    spokes = trees.join(centres, "shingle").where("key_a <> key").select("key_a", F.col("key").alias("key_b")).distinct()
+    pairs = stored(spokes.join(side("a"), "key_a").join(side("b"), "key_b")
                    .where((100 + percent) * most_shared("point_a", "point_b") >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
 
