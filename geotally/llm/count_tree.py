@@ -190,7 +190,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
 
     def confirmed(some: DataFrame) -> DataFrame:
-        asked = some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct()
+        # Written first, so that Spark knows how few ids there are and leaves the texts where they are read.
+        asked = stored(some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct(), "asked")
         groups = F.array_distinct(F.transform("runs", lambda run: (run.bitwiseAND(FINER - 1) - FINER // 2).cast("short")))
         full = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle).withColumn("groups", groups), "full-sets")
 
