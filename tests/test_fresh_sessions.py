@@ -8,11 +8,12 @@ import inspect
 
 import pytest
 
-from geotally.plans import addresses, cases, census, evictions, keys, layers, outputs, overlay
+from geotally.plans import (addresses, cases, census, evictions, keys, layers, maps, outputs, overlay, patterns, provenance,
+                            windows)
 
 
 def _jobs():
-    for module in (addresses, cases, census, evictions, keys, layers, outputs, overlay):
+    for module in (addresses, cases, census, evictions, keys, layers, maps, outputs, overlay, patterns, provenance, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
