@@ -118,15 +118,19 @@ def zip_block_group_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def within_districts(t: Tables, min_pct: float = 20.0) -> DataFrame:
+    """Block groups more than ``min_pct`` percent inside at least one district, each once."""
+    shares = overlap_shares(_bg(t), _districts(t)).where(F.col("pct") > F.lit(float(min_pct)))
+    return t.block_groups.join(shares.select(F.col("bg_gid").alias("gid")), "gid", "left_semi")
+
+
 def block_groups_by_district(spark: SparkSession, tables_dir: str, min_pct: float = 20.0,
                              output: str | None = None) -> DataFrame:
     """Block groups more than ``min_pct`` percent inside at least one district, each once,
     published as snapped features with the short id and empty properties."""
     ensure_functions(spark)
     t = Tables(spark, tables_dir)
-    shares = overlap_shares(_bg(t), _districts(t)).where(F.col("pct") > F.lit(float(min_pct)))
-    chosen = t.block_groups.join(shares.select(F.col("bg_gid").alias("gid")), "gid", "left_semi")
-    rows = chosen.select(
+    rows = within_districts(t, min_pct).select(
         "gid",
         R.block_group_id("tractce", "blkgrpce", trim_first=False).alias("id"),
         G.reduce_precision("geom", SNAP_GRID).alias("shape"),
