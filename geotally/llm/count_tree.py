@@ -18,7 +18,7 @@ sum over the largest coordinates of two tree nodes bounds all their pairs at onc
 4. Trees that still hold documents of different components get leaves of ``LEAF``
    documents. Pairs of leaves, then pairs of documents, survive where the bound allows.
 5. Surviving pairs meet the same bound over 65,536 groups, and what is left is confirmed
-   on the full sets. So neither hashing nor the counters change the result.
+   on the full sets of 64-bit shingle hashes. Groups and counters do not change the result.
 
 Null and empty texts and null ids are linked with nothing. Rows that repeat an id go by
 their own texts. A text with fewer words than a shingle is one shingle.
