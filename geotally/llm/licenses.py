@@ -193,7 +193,8 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, share of its words that match, and start and end in the text."""
-        words = WORDS.findall(text.lower())
+        text = text.replace("\u0130", "i").lower()     # the one letter that becomes two in lower case and would shift places
+        words = WORDS.findall(text)
         codes = self.codes(words)
         found = [*self.cited(words, codes), *self.passages(words, codes)]
         if not found:
@@ -201,7 +202,7 @@ class Scanner:
         marks = [m.span() for m in WORDS.finditer(text)]
         out, taken = [], []
         for _, share, first, last, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
-            if last < len(marks) and all(last < a or first > b for a, b in taken):
+            if all(last < a or first > b for a, b in taken):
                 taken.append((first, last))
                 out.append((name, share, marks[first][0], marks[last][1]))
         return sorted(out, key=lambda f: f[2])

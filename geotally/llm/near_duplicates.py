@@ -238,7 +238,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8)
     found = stored(components(links), "components")
     home = (firsts.join(found, "id", "left").select("set_id", F.coalesce("component", "id").alias("component")))
     return (signed.drop("tokens").join(home, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -152,6 +152,12 @@ def test_near_duplicates(docs, texts, size):
     assert got == {i: (len(sets[i]), home[i]) for i in texts}
 
 
+def test_documents_without_an_id_are_kept(spark):
+    df = spark.createDataFrame([(None, "one and the same text"), (4, "one and the same text")], "doc_id long, text string")
+    assert {tuple(r)[2:] for r in near_duplicates.near_duplicates(df).collect()} == {(None, True), (4, True)}
+    assert near_duplicates.keep_one(df).count() == 2
+
+
 def test_partners_on_a_common_template(spark):
     """Texts on one template are 0.71 alike; each has one partner just above 0.8."""
     def words(name, n):
@@ -213,6 +219,12 @@ def test_license_notices(spark):
     assert text[r.start:r.end] == "This work is licensed under the GNU Public License, version 3"
 
 
+def test_license_places_after_letters_that_grow_in_lower_case():
+    text = "İİİ İstanbul notes. Released under the MIT License"
+    ((name, _, start, end),) = licenses.Scanner(licenses.NOTICES, licenses.license_texts()).scan(text)
+    assert name == "MIT" and text[start:end].endswith("MIT License") and text[start - 1] == " "
+
+
 def test_license_coverage_is_of_the_whole_text():
     scanner = licenses.Scanner(licenses.NOTICES, licenses.license_texts())
     whole = dict(licenses.license_texts()[:-len(licenses.GNU)])
