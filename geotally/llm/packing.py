@@ -13,12 +13,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import sys
 import zlib
-from array import array
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +39,27 @@ LETTERS, DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe
 PIECES = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{DIGITS}]|[^\t-\r \x85\xa0{LETTERS}{DIGITS}]+")
 
 
+class Numbers(dict):
+    """Numbers the keys asked for, and lists those that were new."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class WordEncoder:
     """Encodes texts and remembers the ids of their words.
 
     Ids never span two pieces of the pattern, so the ids of a text are those of its
-    pieces in order, and a piece seen before costs a lookup. Texts with characters
-    beyond Latin-1, or with something like a special token, go through the tokenizer
-    as a whole. Ids are little-endian unsigned 32-bit numbers.
+    pieces in order, and a piece seen before costs a lookup. New ones are encoded
+    together; an id that ends a word ends a piece. Texts with characters beyond Latin-1,
+    or with something like a special token, go through the tokenizer as a whole. Ids are
+    little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
@@ -54,16 +67,25 @@ class WordEncoder:
 
         self.whole, self.pieces = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.pieces.normalizer = None
-        self.pieces.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
+        self.pieces.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.whole.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.remember = remember
+        self.forget()
 
-    @staticmethod
-    def packed(ids: list[int]) -> bytes:
-        numbers = array("I", ids)
-        if sys.byteorder == "big":
-            numbers.byteswap()
-        return numbers.tobytes()
+    def forget(self) -> None:
+        self.known, self.ids, self.starts = Numbers(), np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def learn(self) -> None:
+        """Adds the ids of all new pieces."""
+        new, self.known.new = self.known.new, []
+        lines = [" ".join(new[i: i + 1000]) for i in range(0, len(new), 1000)]
+        found = [np.array(e.ids, "<u4") for e in self.pieces.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([self.ids[:0], *found])
+        self.starts = np.concatenate([self.starts, len(self.ids) + 1 + np.flatnonzero(self.ends[ids])])
+        self.ids = np.concatenate([self.ids, ids])
 
     @staticmethod
     def split(text: str) -> list[str] | None:
@@ -74,17 +96,19 @@ class WordEncoder:
         return None if "<|" in text else PIECES.findall(text.lower())
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        known, split = self.known, [self.split(t) for t in texts]
-        if len(known) > self.remember:
-            known.clear()
-        new = list(set().union(*(p for p in split if p)).difference(known))
-        for piece, e in zip(new, self.pieces.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = self.packed(e.ids)
-        for text, pieces in zip(texts, split, strict=True):
-            if pieces is None:
-                yield self.packed(self.whole.encode(text, add_special_tokens=False).ids)
+        if len(self.known) > self.remember:
+            self.forget()
+        numbered = [None if pieces is None else np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+                    for pieces in map(self.split, texts)]
+        self.learn()
+        for text, numbers in zip(texts, numbered, strict=True):
+            if numbers is None:
+                yield np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             else:
-                yield b"".join(map(known.__getitem__, pieces))
+                first = self.starts[numbers]
+                size = self.starts[numbers + 1] - first
+                to = np.cumsum(size)
+                yield self.ids[np.repeat(first - to + size, size) + np.arange(size.sum())].tobytes()
 
 
 def difference(sizes: list[int], k: int) -> list[list[int]]:
