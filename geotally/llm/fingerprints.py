@@ -11,6 +11,8 @@ the sums. Null texts count as empty; texts without words have the fingerprint of
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from geotally.llm.corpus import documents, split_words, stored, text_of
 
 BITS = 128
 LANES = 0x0000000100000001     # bits i and i + 32 of a hash, each with a counter of its own
-RADIUS = 3
+RADIUS = 7           # half of the pairs that share four fifths of their five-word shingles lie within it
 
 
 def weight(word: Column) -> Column:
@@ -33,7 +35,7 @@ def fingerprints(texts: DataFrame, text_column: str = "text") -> DataFrame:
     """
     keys = [c for c in texts.columns if c != text_column]
     words = texts.select(*keys, F.explode_outer(split_words(F.lower(text_column))).alias("word"))
-    words = words.select(*keys, F.coalesce(weight(F.col("word")), F.lit(0)).alias("w"),
+    words = words.select(*keys, F.when(F.col("word").isNotNull(), weight(F.col("word"))).otherwise(0).alias("w"),
                          F.xxhash64("word").alias("h0"), F.xxhash64("word", F.lit(1)).alias("h1"))
     sums = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES)) * F.col("w")).alias(f"{h}_{i}")
             for h in ("h0", "h1") for i in range(32)]
@@ -63,32 +65,44 @@ def likeness(a: str, b: str) -> Column:
     return 1 - distance(a, b) / BITS
 
 
+def block_tables(radius: int) -> list[tuple[int, int]]:
+    """The bits that lead each table: ``(hi, lo)`` masks of two blocks out of ``radius + 2``.
+
+    Two fingerprints that differ in ``radius`` bits at most agree in two blocks at least.
+    """
+    ends = [round(i * BITS / (radius + 2)) for i in range(radius + 3)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(ends, ends[1:])]
+
+    def signed(bits: int) -> int:
+        return bits - (1 << 64) if bits >> 63 else bits
+    return [(signed((a | b) >> 64), signed((a | b) % (1 << 64))) for a, b in combinations(blocks, 2)]
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs ``(query, found)`` of distinct fingerprints (column ``fp``) at most ``radius`` bits apart.
 
-    A fingerprint is cut into ``radius + 1`` blocks; two that differ in ``radius``
-    bits agree in one block at least. Each block has its own table, in which that
-    block leads and is the join key. A pair is kept in the table of its first equal
-    block only, so none comes twice.
+    Each table is led by another two blocks of the fingerprint, and those are its join
+    key. A pair is kept in the first table where its keys agree only, so none comes twice.
     """
-    width = BITS // (radius + 1)
-
-    def block(fp: str, i: int) -> Column:
-        bits = F.lpad(F.conv(F.hex(f"{fp}.hi"), 16, 2), 64, "0"), F.lpad(F.conv(F.hex(f"{fp}.lo"), 16, 2), 64, "0")
-        return F.substring(F.concat(*bits), i * width + 1, width)
+    masks = F.array(*[F.struct(F.lit(i).alias("table"), F.lit(hi).alias("hi"), F.lit(lo).alias("lo"))
+                      for i, (hi, lo) in enumerate(block_tables(radius))])
 
     def tables(df: DataFrame, name: str) -> DataFrame:
         df = df.select(F.col("fp").alias(name)).where(F.col(name).isNotNull()).distinct()
-        return (df.withColumn(f"{name}_blocks", F.array(*[block(name, i) for i in range(radius + 1)]))
-                .select(name, f"{name}_blocks", F.posexplode(f"{name}_blocks").alias("table", "key")))
+        return df.select(name, F.explode(masks).alias("m")).select(name, F.xxhash64(
+            "m.table", F.col(f"{name}.hi").bitwiseAND(F.col("m.hi")), F.col(f"{name}.lo").bitwiseAND(F.col("m.lo"))).alias("key"),
+            F.col("m.table").alias("table"))
+
+    def agree(m: Column) -> Column:
+        return ((F.col("query.hi").bitwiseXOR(F.col("found.hi")).bitwiseAND(m["hi"]) == 0)
+                & (F.col("query.lo").bitwiseXOR(F.col("found.lo")).bitwiseAND(m["lo"]) == 0))
 
-    pairs = tables(queries, "query").join(tables(fingerprints, "found"), ["table", "key"])
-    same = F.array_position(F.zip_with("query_blocks", "found_blocks", lambda a, b: a == b), F.lit(True)) - 1
-    return pairs.where((distance("query", "found") <= radius) & (same == F.col("table"))).select("query", "found")
+    pairs = tables(queries, "query").join(tables(fingerprints, "found").drop("table"), "key").where(distance("query", "found") <= radius)
+    return pairs.where(F.filter(masks, agree)[0]["table"] == F.col("table")).select("query", "found")
 
 
 def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """Adds the id and text of the next document by ascending id; the first follows the last.
+    """Adds the id and text of the next document by ascending id, and a number for the ``row``; the first follows the last.
 
     The ids are cut into ranges at ids that occur. The first document of a range is
     also sent to the end of the range before, so every range finds all its
@@ -113,27 +127,29 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     before = F.when(F.get(firsts, F.col("range")) == F.col("doc_id"), F.pmod(F.col("range") - 1, F.lit(len(starts))))
     places = F.filter(F.array(F.struct(F.col("range").alias("range"), F.lit(False).alias("guest")),
                               F.struct(before.alias("range"), F.lit(True).alias("guest"))), lambda p: p["range"].isNotNull())
-    order = Window.partitionBy("place.range").orderBy("place.guest", F.col("doc_id"), "text")
-    return (docs.withColumn("range", search).withColumn("place", F.explode(places))
-            .withColumn("next_id", F.lead("doc_id").over(order)).withColumn("next_text", F.lead("text").over(order))
-            .where(~F.col("place.guest")).drop("range", "place"))
+    # All columns come from one window, so that texts are shuffled once.
+    order = Window.partitionBy("range").orderBy("guest", "doc_id", "text")
+    placed = docs.withColumn("range", search).withColumn("place", F.explode(places)).select(*docs.columns, "place.range", "place.guest")
+    return placed.select(
+        *docs.columns, "guest", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"),
+        (F.shiftleft(F.col("range").cast("long"), 32) + F.row_number().over(order)).alias("row")).where("not guest").drop("guest")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and of an edited copy, whose second half is the start of the next document.
 
     ``n_near``: for every twentieth id, how many other documents have a fingerprint
-    at most three bits away.
+    at most ``RADIUS`` bits away.
     """
     docs = with_next(documents(spark, tables_dir).select("doc_id", text_of().alias("text")))
     half, nothing = F.floor(F.length("text") / 2).cast("int"), F.lit(None).cast("string")
     next_text = F.coalesce("next_text", F.lit(""))
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("next_id", next_text).alias("next_key"),
+    docs = docs.select("row", "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("next_id", next_text).alias("next_key"),
                        "next_id", "text", F.concat(F.left("text", F.length("text") - half), F.left(next_text, half)).alias("edited"))
-    both = docs.select("doc_id", "key", "next_id", "next_key", F.length("text").cast("long").alias("n_chars"), F.explode(F.array(
+    both = docs.select("row", "doc_id", "key", "next_id", "next_key", F.length("text").cast("long").alias("n_chars"), F.explode(F.array(
         F.struct(nothing.alias("edited_sha256"), F.col("text")),
         F.struct(F.sha2("edited", 256).alias("edited_sha256"), F.col("edited").alias("text")))).alias("x"))
-    found = stored(fingerprints(both.select("doc_id", "key", "next_id", "next_key", "n_chars", "x.*")), "fingerprints")
+    found = stored(fingerprints(both.select("row", "doc_id", "key", "next_id", "next_key", "n_chars", "x.*")), "fingerprints")
     own = found.where("edited_sha256 is null").select("doc_id", "key", "fp").distinct()
 
     def of(doc_id: str, key: str, name: str) -> tuple[DataFrame, Column]:

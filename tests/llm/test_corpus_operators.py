@@ -3,6 +3,7 @@
 All texts here are made up for the tests, personal data and licenses included.
 """
 
+import hashlib
 import random
 import re
 import zlib
@@ -172,11 +173,34 @@ def test_partners_on_a_common_template(spark):
 def test_fingerprint_search_finds_all_within_the_radius(spark):
     r = random.Random(3)
     base = [r.getrandbits(128) for _ in range(20)]
-    values = {b ^ sum(1 << x for x in r.sample(range(128), k)) for b in base for k in (0, 1, 2, 3, 4, 5)}
+    values = {b ^ sum(1 << x for x in r.sample(range(128), k)) for b in base for k in (0, 1, 3, 5, 7, 8, 9)}
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     df = spark.createDataFrame([((signed(v >> 64), signed(v % 2**64)),) for v in values], "fp struct<hi:long,lo:long>")
-    want = sum((a ^ b).bit_count() <= 3 for a in values for b in values)
-    assert fingerprints.within_radius(df, df).count() == want
+    for radius in (3, 7):
+        want = sum((a ^ b).bit_count() <= radius for a in values for b in values)
+        assert fingerprints.within_radius(df, df, radius).count() == want
+
+
+def test_fingerprints_of_edited_and_repeated_documents(spark, tmp_path):
+    """Votes counted in plain Python; three rows are equal."""
+    texts = [(1, "some words that Stay some words")] * 3 + [(2, "other words, of another length"), (3, None), (7, "")]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    hashes = {r.word: (r.a % 2**64) << 64 | r.b % 2**64 for r in df.select(F.explode(F.split(F.lower("text"), " ")).alias("word")).select(
+        "word", F.xxhash64("word").alias("a"), F.xxhash64("word", F.lit(1)).alias("b")).collect()}
+    weigh = lambda w: min(4, len(w) * 2 // 7 + 1)
+
+    def signs(text):
+        words = text.lower().split()
+        total = sum(map(weigh, words))
+        return "%032x" % sum(1 << i for i in range(128) if 2 * sum(weigh(w) for w in words if hashes[w] >> i & 1) > total)
+
+    found = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == [1, 1, 1, 2, 3, 7]
+    assert all(r.fingerprint == signs(dict(texts)[r.doc_id] or "") for r in found)
+    (two,) = [r for r in found if r.doc_id == 2]
+    assert two.edited_sha256 == hashlib.sha256(b"other words, of").hexdigest()
+    assert two.edited_fingerprint == signs("other words, of")
 
 
 def test_packing_round_trip(docs, texts):
