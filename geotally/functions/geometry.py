@@ -50,6 +50,11 @@ def with_bbox(df, geom: str = "geom", prefix: str = ""):
     )
 
 
+def rectangle(x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
+    """The area between two corners."""
+    return F.array(F.array(F.array(*[F.array(x, y) for x, y in ((x0, y0), (x0, y1), (x1, y1), (x1, y0), (x0, y0))])))
+
+
 def _origin(geom: Column) -> tuple[Column, Column]:
     first = F.try_element_at(F.try_element_at(F.try_element_at(geom, F.lit(1)), F.lit(1)), F.lit(1))
     ox = F.coalesce(F.try_element_at(first, F.lit(1)), F.lit(0.0))
@@ -259,6 +264,26 @@ def union(areas) -> Column:
     return call("gt_union", _col(areas))
 
 
+def difference(a, b) -> Column:
+    """What ``a`` covers and ``b`` does not. A NULL area covers nothing."""
+    return call("gt_difference", _col(a), _col(b))
+
+
+def symmetric_difference(a, b) -> Column:
+    """What just one of two areas covers. A NULL area covers nothing."""
+    return call("gt_symmetric_difference", _col(a), _col(b))
+
+
+def shares_border(a, b) -> Column:
+    """Whether two boundaries have a line in common; a common corner is not enough."""
+    return call("gt_shares_border", _col(a), _col(b))
+
+
+def straight_pieces(line, tolerance: float, force: Column) -> Column:
+    """A line cut at the vertices that Douglas-Peucker keeps; at least once where ``force`` holds."""
+    return call("gt_straight_pieces", _col(line), F.lit(float(tolerance)), force)
+
+
 def intersection_area(a, b) -> Column:
     return call("gt_intersection_area", _col(a), _col(b))
 

@@ -33,6 +33,10 @@ FUNCTIONS = {
     "gt_intersects": ("Intersects", T.BooleanType()),
     "gt_intersection": ("Intersection", POLY),
     "gt_union": ("Union", POLY),
+    "gt_difference": ("Difference", POLY),
+    "gt_symmetric_difference": ("SymmetricDifference", POLY),
+    "gt_shares_border": ("SharesBorder", T.BooleanType()),
+    "gt_straight_pieces": ("StraightPieces", POLY.elementType),
     "gt_intersection_area": ("IntersectionArea", T.DoubleType()),
     "gt_area": ("Area", T.DoubleType()),
     "gt_distance": ("Distance", T.DoubleType()),

@@ -45,5 +45,4 @@ def cut_into_tiles(layer: DataFrame, size: float, geom: str = "geom") -> DataFra
 
     cells = layer.withColumn("tile_x", tiles(xmin, xmax)).withColumn("tile_y", tiles(ymin, ymax))
     x0, y0, x1, y1 = (F.lit(float(size)) * c for c in (F.col("tile_x"), F.col("tile_y"), F.col("tile_x") + 1, F.col("tile_y") + 1))
-    square = F.array(F.array(F.array(*[F.array(x, y) for x, y in ((x0, y0), (x0, y1), (x1, y1), (x1, y0), (x0, y0))])))
-    return cells.withColumn(geom, G.intersection(geom, square)).where(F.size(geom) > 0)
+    return cells.withColumn(geom, G.intersection(geom, G.rectangle(x0, y0, x1, y1))).where(F.size(geom) > 0)

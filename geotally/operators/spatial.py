@@ -128,7 +128,7 @@ def locate_points(
 
     ``where='interior'`` keeps pairs where the point lies strictly inside the
     area (not on an edge or vertex, not in a hole); ``'boundary'`` keeps pairs
-    where it lies on the area's boundary. ``on`` names extra equality keys that
+    where it lies on the area's boundary, ``'covered'`` keeps both. ``on`` names extra equality keys that
     both sides carry (for example a year); areas that repeat a shape, such as once
     a year, are one shape in the grid. Output: all point columns, all area
     columns except the geometry, and no helper columns. Points with a NULL or
@@ -150,8 +150,8 @@ def locate_points(
     pairs = found.join(cells, ["_gl", "_gx", "_gy"]).where(in_box).select(*points.columns, "_a_key")
 
     loc = G.locate_packed(F.col("_a_packed"), F.col("_a_key"), px, py)
-    wanted = INTERIOR if where == "interior" else BOUNDARY
-    return pairs.join(shapes, ["_a_key", *on]).where(loc == F.lit(wanted)).select(*points.columns, *area_cols)
+    wanted = {"interior": [INTERIOR], "boundary": [BOUNDARY], "covered": [INTERIOR, BOUNDARY]}[where]
+    return pairs.join(shapes, ["_a_key", *on]).where(loc.isin(wanted)).select(*points.columns, *area_cols)
 
 
 def polygon_pairs(
@@ -213,6 +213,13 @@ def shared_areas(left: DataFrame, right: DataFrame, *, left_geom: str, right_geo
     return pairs.withColumn("shared_area", area).where(F.col("shared_area") > 0)
 
 
+def pairs_within(layer: DataFrame, key: str, geom: str = "geom") -> DataFrame:
+    """Areas of one layer whose boxes meet, each pair once. Columns of the one with the larger ``key`` start with ``other_``."""
+    other = layer.select(*[F.col(c).alias(f"other_{c}") for c in layer.columns])
+    pairs = polygon_pairs(layer, other, left_geom=geom, right_geom=f"other_{geom}", grid=choose_grid(layer, geom))
+    return pairs.where(F.col(key) < F.col(f"other_{key}"))
+
+
 def neighbours(layer: DataFrame, key: str, geom: str = "geom") -> DataFrame:
     """``<key>, neighbour`` for areas that share at least one point; every area is its own neighbour.
 

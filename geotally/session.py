@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
 # sides, skewed-partition splitting, partition coalescing) and UTC dates.
@@ -60,3 +60,10 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused output folder for one run of ``job`` under the work folder."""
     return f"{work_dir(spark)}/outputs/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Rows written to the work folder and read back, so that they are computed once and outlive an executor."""
+    path = f"{work_dir(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
