@@ -9,12 +9,12 @@ import inspect
 import pytest
 
 from geotally.plans import (addresses, cases, census, evictions, geography, keys, layers, maps, outputs, overlay, patterns, provenance,
-                            spines, windows)
+                            spines, upkeep, windows)
 
 
 def _jobs():
     for module in (addresses, cases, census, evictions, geography, keys, layers, maps, outputs, overlay, patterns, provenance, spines,
-                   windows):
+                   upkeep, windows):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
