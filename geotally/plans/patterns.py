@@ -1,4 +1,4 @@
-"""Patterns in eviction filings: hot spots on the map, rates of areas that cut block groups, repeated filings."""
+"""Patterns in eviction filings: hot spots on the map, rates of areas that cut or join block groups, repeated filings."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotally.functions import geometry as G
+from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import census as C
 from geotally.operators import events as E
+from geotally.operators.regions import merge_small_areas
 from geotally.operators.spatial import locate_points, neighbours, shared_areas
 from geotally.plans.addresses import address_key
 from geotally.plans.cases import collapse_cases, split_quarantine
 from geotally.plans.evictions import FIRST_YEAR, LAST_YEAR
+from geotally.plans.publish import materialise
+from geotally.session import fresh_output_dir
 from geotally.sources.tables import Tables
 
 
@@ -56,6 +60,12 @@ def shared_out(areas: DataFrame, parts: DataFrame, amount: str, keys: list[str])
     return pairs.groupBy(*keys).agg(F.sum(F.col(amount) * F.col("shared_area") / F.col("_whole")).alias(amount))
 
 
+def block_group_renters(t: Tables) -> DataFrame:
+    """``gid, renters``: renter households summed over a block group's census rows, for those that have any row."""
+    census = C.block_group_census(t.block_groups.select("gid", *C.TRACT_KEYS, "blkgrpce"), t.tracts, t.housing_census, ["renter_count"])
+    return census.groupBy("gid").agg(F.sum("renter_count").alias("renters"))
+
+
 def apportioned_filing_rates(spark: SparkSession, tables_dir: str, first_year: int = FIRST_YEAR,
                              last_year: int = LAST_YEAR) -> DataFrame:
     """Filings per 100 renter households of council districts and ZIP areas, whose borders cut block groups.
@@ -67,15 +77,32 @@ def apportioned_filing_rates(spark: SparkSession, tables_dir: str, first_year: i
     keys = ["layer", "gid"]
     areas = (t.council_districts.select(F.lit("council_districts").alias("layer"), "gid", "geom")
              .union(t.zip_areas.select(F.lit("zip_areas"), "gid", "geom")))
-    census = C.block_group_census(t.block_groups.select("gid", *C.TRACT_KEYS, "blkgrpce"), t.tracts, t.housing_census, ["renter_count"])
-    renters = census.groupBy("gid").agg(F.sum("renter_count").alias("renters"))
-    shares = shared_out(areas, t.block_groups.select("gid", "geom").join(renters, "gid"), "renters", keys)
+    shares = shared_out(areas, t.block_groups.select("gid", "geom").join(block_group_renters(t), "gid"), "renters", keys)
     counts = E.counts_per_area_year(areas, t.eviction_cases, keys=keys, first_year=first_year, last_year=last_year)
     rate = F.when((F.col("n_filings") == 0) | (F.col("renters") == 0), 0.0).otherwise(100 * F.col("n_filings") / F.col("renters"))
     return counts.join(shares, keys, "left").select(
         *keys, F.col("filing_year").cast("int").alias("filing_year"), "n_filings", F.col("renters").cast("double").alias("renters"), rate.alias("filing_rate"))
 
 
+def stable_rate_areas(spark: SparkSession, tables_dir: str, min_renters: int = 100, output: str | None = None) -> DataFrame:
+    """Joins block groups within their county until each area has ``min_renters`` renter households.
+
+    A rate over a handful of households jumps with every case. Returns each block group's
+    area, and writes the filings and whole rate per area and year to ``<output>/rates``.
+    Unknown renters count as none.
+    """
+    ensure_functions(spark)
+    t = Tables(spark, tables_dir)
+    out = output or fresh_output_dir(spark, "stable_rate_areas")
+    groups = t.block_groups.select("gid", "statefp", "countyfp", "geom").join(block_group_renters(t), "gid", "left").fillna({"renters": 0})
+    merged = merge_small_areas(groups, "gid", "renters", min_renters, within=["statefp", "countyfp"])
+    members = materialise(spark, merged.toDF("gid", "renters", "area_id", "area_renters"), f"{out}/members")
+    counts = E.counts_per_area_year(t.block_groups.select("gid", "geom"), t.eviction_cases, keys=["gid"], first_year=FIRST_YEAR, last_year=LAST_YEAR)
+    rates = counts.join(members, "gid").groupBy("area_id", "area_renters", "filing_year").agg(F.sum("n_filings").alias("n_filings"))
+    rates.withColumn("filing_rate", R.filing_rate_whole("n_filings", "area_renters")).write.parquet(f"{out}/rates")
+    return members
+
+
 def serial_filings(spark: SparkSession, tables_dir: str, window: int = 365) -> DataFrame:
     """Cases per block group and year that follow another filing at the same address within ``window`` days.
 
