@@ -23,3 +23,15 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
     return sorted(f.getPath().getName() for f in found if f.isFile() and not f.getPath().getName().startswith(("_", ".")))
+
+
+def files_by_subfolder(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
+    """Subfolder name, path and size of every file one level below a folder, hidden ones left out."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def visible(parent) -> list:
+        return [f for f in fs.listStatus(parent) if not f.getPath().getName().startswith(("_", "."))]
+
+    return [(sub.getPath().getName(), f.getPath().toString(), f.getLen())
+            for sub in visible(path) if sub.isDirectory() for f in visible(sub.getPath()) if f.isFile()]
