@@ -62,8 +62,10 @@ def eviction_rate_rows(city_years, cases, block_groups, tracts, census) -> DataF
 
 def eviction_point_rows(county_years, cases, block_groups, tracts, census) -> DataFrame:
     r = rate_rows(county_years, cases, block_groups, tracts, census)
-    cent = G.with_centroid(county_years.select("gid", "filing_year", "geom"), x="centroid_x", y="centroid_y")
-    cent = cent.drop("geom").dropDuplicates(["gid", "filing_year"])
+    # A spine repeats its shapes year after year: one centroid serves all of a shape's years.
+    shapes = county_years.groupBy("gid", "geom").agg(F.collect_set("filing_year").alias("years"))
+    cent = G.with_centroid(shapes, x="centroid_x", y="centroid_y").select(
+        "gid", F.explode("years").alias("filing_year"), "centroid_x", "centroid_y").dropDuplicates(["gid", "filing_year"])
     return r.join(cent, ["gid", "filing_year"], "left").select(
         F.concat(F.col("filing_year").cast("string"), F.col("block_group_name")).alias("id"),
         F.concat(F.lit("Block Group "), F.col("block_group_name")).alias("geog_name"),
