@@ -34,8 +34,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.corpus import documents, stored, text_of
-from geotally.llm.near_duplicates import components, full_sets, shingles
+from geotally.llm.corpus import documents, may_be_among, milestone, text_of, unbounded
+from geotally.llm.near_duplicates import attached, full_sets, shingles
+from geotally.operators.graph import connected_components
 
 GROUPS = 128        # coordinates of a point
 FINER = 1 << 16     # groups for the last comparison before the full sets
@@ -136,7 +137,7 @@ def different_trees(trees: DataFrame) -> DataFrame:
     marks = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     chosen = (trees.groupBy("shingle").agg(F.count("*").alias("k"), *marks)
               .groupBy("k", "mark_0", "mark_1").agg(F.min("shingle").alias("shingle")).select("shingle"))
-    return trees.join(chosen, "shingle", "left_semi")
+    return trees.join(unbounded(chosen), "shingle", "left_semi")
 
 
 def across_components(trees: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -144,13 +145,13 @@ def across_components(trees: DataFrame, points: DataFrame, percent: int) -> Data
     order = Window.partitionBy("shingle").orderBy("n", "component", "id")
     member = F.struct("id", "component", "n", "point")
     mixed = trees.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    leaves = (trees.join(mixed.select("shingle"), "shingle", "left_semi").join(points, "id").withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF))
+    leaves = (trees.join(unbounded(mixed.select("shingle")), "shingle", "left_semi").join(points, "id").withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF))
               .groupBy("shingle", "leaf").agg(
                   F.collect_list(member).alias("members"), F.min("n").alias("least"), F.max("n").alias("most"),
                   F.min("component").alias("low"), F.max("component").alias("high"),
                   F.array(*[F.max(F.get("point", F.lit(i))) for i in range(GROUPS)]).alias("box")))
-    leaves = stored(leaves, "leaves")
-    side = lambda x: leaves.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in leaves.columns if c != "shingle"])
+    leaves = milestone(leaves, "leaves")
+    side = lambda x: unbounded(leaves.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in leaves.columns if c != "shingle"]))
     return (side("a").join(side("b"), "shingle").where("leaf_a <= leaf_b and (low_a <> high_b or high_a <> low_b)")
             .where(100 * F.col("most_a") >= percent * F.col("least_b"))
             .where((100 + percent) * most_shared("box_a", "box_b") >= percent * (F.col("least_a") + F.col("least_b")))
@@ -164,7 +165,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     least ``similarity``.
     """
     percent = round(100 * similarity)
-    both = stored(points(docs, shingle), "points")
+    both = milestone(points(docs, shingle), "points")
     rows = both.where("busy is null").drop("busy")
     counted = (both.where("busy is not null").select(F.posexplode("busy").alias("at", "n")).groupBy("at")
                .agg(F.sum("n").alias("n")).toArrow())
@@ -172,48 +173,41 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     busy[counted["at"].to_numpy()] = counted["n"].to_numpy()
 
     usable = rows.where("doc_id is not null and key is not null")
-    sets = stored(usable.groupBy("digest").agg(
+    sets = milestone(usable.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.first("key").alias("key"), F.first("n_shingles").alias("n"), F.first("point").alias("point")), "sets")
-    trees = stored(least_busy(docs, shingle, percent, busy).repartition("shingle").sortWithinPartitions("shingle", "key")
+    trees = milestone(least_busy(docs, shingle, percent, busy).repartition("shingle").sortWithinPartitions("shingle", "key")
                    .mapInArrow(shared_only, "shingle long, key long"), "trees")
-    central = trees.groupBy("key").agg(F.count("*").alias("shared")).join(sets.select("key", "n"), "key").select("key", (F.col("shared") / F.col("n")).alias("share"))
-    trees = stored(different_trees(trees).join(central, "key"), "different-trees")
+    central = trees.groupBy("key").agg(F.count("*").alias("shared")).join(unbounded(sets.select("key", "id", "n")), "key")
+    central = central.select("key", "id", (F.col("shared") / F.col("n")).alias("share"))
+    trees = milestone(different_trees(trees).join(unbounded(central), "key"), "different-trees")
 
     # Each document with the centre of its trees, where sizes and points allow a link.
-    side = lambda x: sets.select(F.col("key").alias(f"key_{x}"), F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("point").alias(f"point_{x}"))
-    centres = trees.groupBy("shingle").agg(F.max_by("key", F.struct("share", "key")).alias("key_a"))
-    spokes = trees.join(centres, "shingle").where("key_a <> key").select("key_a", F.col("key").alias("key_b")).distinct()
-    pairs = stored(spokes.join(side("a"), "key_a").join(side("b"), "key_b")
+    centres = trees.groupBy("shingle").agg(F.max_by("id", F.struct("share", "key")).alias("a"))
+    spokes = milestone(trees.join(unbounded(centres), "shingle").where("a <> id").select("a", F.col("id").alias("b")).distinct(), "spokes")
+    pairs = milestone(attached(spokes, sets.select("id", "n", "point"))
                    .where((100 + percent) * most_shared("point_a", "point_b") >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-
     def confirmed(some: DataFrame) -> DataFrame:
-        # Written first, so that Spark knows how few ids there are and leaves the texts where they are read.
-        asked = stored(some.select(F.col("a").alias("doc_id")).union(some.select("b")).distinct(), "asked")
         groups = F.array_distinct(F.transform("runs", lambda run: (run.bitwiseAND(FINER - 1) - FINER // 2).cast("short")))
-        full = stored(full_sets(texts.join(asked, "doc_id", "left_semi"), shingle).withColumn("groups", groups), "full-sets")
-
-        def attached(pairs: DataFrame, column: str) -> DataFrame:
-            side = lambda x: full.select(F.col("id").alias(x), F.size("runs").alias(f"n_{x}"), F.col(column).alias(f"set_{x}"))
-            return pairs.join(side("a"), "a").join(side("b"), "b")
+        full = milestone(full_sets(docs, some.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle)
+                      .withColumns({"n": F.size("runs"), "groups": groups}), "full-sets")
+        sets_of = lambda column: full.select("id", "n", F.col(column).alias("set"))
 
         # Shingles of one document that fall into one group may hide each other: they all count as shared.
         shared, hidden = F.size(F.array_intersect("set_a", "set_b")), F.col("n_a") - F.size("set_a")
-        possible = attached(some, "groups").where((100 + percent) * (shared + hidden) >= percent * (F.col("n_a") + F.col("n_b")))
-        return (attached(stored(possible.select("a", "b"), "possible"), "runs")
+        possible = attached(some, sets_of("groups")).where((100 + percent) * (shared + hidden) >= percent * (F.col("n_a") + F.col("n_b")))
+        return (attached(milestone(possible.select("a", "b"), "possible"), sets_of("runs"))
                 .where((F.col("n_a") > 0) & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))).select("a", "b"))
 
-    links = stored(confirmed(pairs), "links")
-    found = stored(components(links), "components")
-    members = (trees.select("shingle", "key").join(sets.select("key", "id"), "key").join(found, "id", "left")
-               .select("shingle", "id", F.coalesce("component", "id").alias("component")))
-    apart = stored(across_components(members, sets.select("id", "n", "point"), percent), "apart")
-    found = stored(components(links.union(confirmed(apart))), "components")
+    found = connected_components(confirmed(pairs))
+    members = trees.join(unbounded(found), "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
+    points_in_trees = may_be_among(sets.select("id", "n", "point"), trees, "id").where("maybe").drop("maybe")
+    apart = milestone(across_components(members, unbounded(points_in_trees), percent), "apart")
+    found = connected_components(confirmed(apart).union(found))
 
-    home = sets.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return (rows.join(home, "digest", "left")
+    home = sets.join(unbounded(found), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    return (rows.join(unbounded(home), "digest", "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")))
 
 

@@ -11,8 +11,8 @@ and compared first and settles most of the others:
    the bytes that all of them have in common. A name that occurs once rules out
    repeats for all its suffixes.
 3. Where the whole stretch around a sample occurs twice, all its suffixes do.
-4. The rest, at the edges of repeated passages, are named one by one; equal names
-   are neighbours in suffix order and mark a repeat.
+4. The rest, at the edges of repeated passages, are named one by one. Those with a
+   name of their own are taken out again; all others are repeats.
 
 Names are 64-bit hashes. Null texts are empty, and matches never cross documents.
 Rows that repeat an id with the same text are separate documents that match.
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.llm.byte_ranges import RangeHasher, cut, grouped, mix
-from geotally.llm.corpus import documents, stored, text_of
+from geotally.llm.corpus import documents, may_be_among, milestone, text_of, unbounded
 
 LENGTH = 400
 REACH = 128          # suffixes that choose a sample together
@@ -81,54 +81,82 @@ def samples(docs: DataFrame) -> DataFrame:
 
 
 def single_suffixes(docs: DataFrame) -> DataFrame:
-    """``row, first, suffix`` for the stretches in ``asked`` (start and number of suffixes) of each text."""
+    """``row, first, suffix`` for the stretches in ``asked`` of each text; ``first`` is -1 in a stretch known to repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = RangeHasher()
         for batch in batches:
-            for i in range(len(batch)):
-                hasher.load(np.frombuffer(batch["bytes"][i].as_py(), np.uint8))
-                starts = np.concatenate([np.arange(a["first"], a["first"] + a["n"]) for a in batch["asked"][i].as_py()])
+            for row, data, bounds in grouped(batch["bytes"]):
+                hasher.load(data)
+                asked = batch["asked"].slice(row, len(bounds) - 1)
+                first, n, twice = (asked.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("first", "n", "twice"))
+                text = np.repeat(np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy()), n)
+                places = places_of(first, n)
+                starts = bounds[text] + places
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), batch["row"][i].as_py())), pa.array(starts, pa.int32()),
+                    [batch["row"].take(pa.array(text + row)), pa.array(np.where(np.repeat(twice, n), -1, places), pa.int32()),
                      pa.array(hasher(starts, starts + LENGTH).view(np.int64))], names=["row", "first", "suffix"])
     return docs.select("row", "bytes", "asked").mapInArrow(run, "row long, first int, suffix long")
 
 
+def places_of(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """All places of stretches that start at ``first`` and hold ``n`` suffixes."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """``row, first, n``: suffixes whose first ``LENGTH`` bytes occur elsewhere, for texts ``row, bytes``."""
+    """``row, first, n, alone`` for texts ``row, bytes``: stretches whose suffixes occur elsewhere, but for the places in ``alone``."""
     every = samples(docs)
-    names = every.groupBy("name").agg(F.count("*").alias("k")).where("k > 1").select("name")
-    shared = stored(every.join(names, "name"), "samples")
-    wholes = shared.groupBy("name", "whole").agg(F.count("*").alias("k"), F.min("row").alias("row"))
-    whole = shared.join(wholes.where("k > 1").select("name", "whole"), ["name", "whole"], "left_semi").select("row", "first", "n")
+    names = every.groupBy("name").agg(F.count("*").alias("k"), (F.min("whole") != F.max("whole")).alias("mixed")).where("k > 1")
+    # Only stretches under a name with several kinds are looked at again.
+    known = [F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("name", "whole")]
+    shared = milestone(every.join(unbounded(names), "name").select("row", "first", "n", "mixed", *known), "samples")
 
     # One stretch of each kind, where a name has several kinds, stands for the rest.
-    mixed = wholes.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
-    some = shared.join(wholes.drop("k").join(mixed, "name"), ["name", "whole", "row"], "left_semi")
-    some = some.groupBy("name", "whole", "row").agg(F.min("first").alias("first"), F.first("n").alias("n"))
-    asked = some.groupBy("row").agg(F.collect_list(F.struct("first", "n")).alias("asked"))
-    single = stored(single_suffixes(docs.join(asked, "row")), "suffixes")
-    twice = single.groupBy("suffix").agg(F.count("*").alias("k")).where("k > 1").select("suffix")
-    return whole.union(single.join(twice, "suffix", "left_semi").select("row", "first", F.lit(1)))
+    some = shared.where("mixed").groupBy("name", "whole").agg(F.min(F.struct("row", "first", "n")).alias("one"), (F.count("*") > 1).alias("twice"))
+    asked = milestone(some.select("one.*", "twice").groupBy("row").agg(F.collect_list(F.struct("first", "n", "twice")).alias("asked")), "asked")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = may_be_among(docs, asked, "row").where("maybe").repartition(tasks, "row").join(unbounded(asked), "row")
+    alone = (single_suffixes(texts).groupBy("suffix").agg(F.count("*").alias("k"), F.min("row").alias("row"), F.min("first").alias("first"))
+             .where("k = 1 and first >= 0").select("row", "first", F.lit(None).cast("int").alias("n")))
+    stretch = F.col("n").isNotNull()
+    return shared.select("row", "first", "n").union(alone).groupBy("row").agg(
+        F.collect_list(F.when(stretch, F.col("first"))).alias("first"), F.collect_list("n").alias("n"),
+        F.collect_list(F.when(~stretch, F.col("first"))).alias("alone"))
+
+
+def without_places(text: bytes, first: pa.Array, n: pa.Array, alone: pa.Array) -> tuple[bytes, int, int]:
+    """A text without the bytes that its repeated suffixes cover; the bytes and the separate runs removed."""
+    repeats = np.zeros(len(text) + 2, bool)
+    repeats[1 + places_of(first.to_numpy(), n.to_numpy())] = True
+    repeats[1 + alone.to_numpy()] = False
+    edges = np.flatnonzero(repeats[1:] != repeats[:-1])
+    return cut(text, edges[::2].tolist(), (edges[1::2] - 1 + LENGTH).tolist())
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` (the bytes left) for every document."""
-    texts = docs.select("doc_id", F.xxhash64("doc_id", text_of()).alias("row"), text_of().cast("binary").alias("bytes"))
-    spans = repeated_places(texts).groupBy("row").agg(F.collect_list("first").alias("first"), F.collect_list("n").alias("n"))
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` (the bytes left) for every document.
+
+    Texts without a repeated sample stay where they are read.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text_of()).alias("row"),
+                        text_of().cast("binary").alias("bytes"))
+    spans = milestone(repeated_places(texts), "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, first, n in zip(batch["bytes"], batch["first"], batch["n"], strict=True):
-                text, first = text.as_py(), first.as_py() or []
-                kept, removed, runs = cut(text, first, [f + k - 1 + LENGTH for f, k in zip(first, n.as_py() or [], strict=True)])
+            for text, *places in zip(batch["bytes"], batch["first"], batch["n"], batch["alone"], strict=True):
+                text = text.as_py()
+                kept, removed, runs = without_places(text, *(p.values for p in places)) if places[0].is_valid else (text, 0, 0)
                 out.append((len(text), removed, runs, kept))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             if out:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-    return (texts.join(spans, "row", "left").select(F.col("doc_id").cast("long").alias("doc_id"), "bytes", "first", "n")
-            .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+    marked = may_be_among(texts, spans, "row")
+    untouched = marked.where("not maybe").select("doc_id", F.length("bytes").cast("long"), F.lit(0), F.lit(0), "bytes")
+    return (marked.where("maybe").join(unbounded(spans), "row", "left").select("doc_id", "bytes", "first", "n", "alone")
+            .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").union(untouched))
 
 
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

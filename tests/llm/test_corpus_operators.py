@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from geotally.llm import (chunks, fingerprints, language, licenses, mixing, near_duplicates, packing, personal, quality,
+from geotally.llm import (chunks, corpus, fingerprints, language, licenses, mixing, near_duplicates, packing, personal, quality,
                           repeated_passages)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -282,3 +282,10 @@ def test_next_document_wraps_around(spark):
     df = spark.createDataFrame([(i * i, f"t{i}") for i in range(40)], "doc_id long, text string")
     got = {r.doc_id: r.next_text for r in fingerprints.with_next(df, parts=7).collect()}
     assert got == {i * i: f"t{(i + 1) % 40}" for i in range(40)}
+
+
+def test_filter_of_keys_loses_none_and_passes_few_others(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "key")
+    marked = corpus.may_be_among(rows, rows.where("key % 4 = 0"), "key").collect()
+    assert len(marked) == 20_000 and all(r.maybe for r in marked if r.key % 4 == 0)
+    assert sum(r.maybe for r in marked) < 5_050
