@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.corpus import documents, split_words, stored, text_of
+from geotally.llm.corpus import documents, split_words, stored, text_of, unbounded
 
 BITS = 128
 LANES = 0x0000000100000001     # bits i and i + 32 of a hash, each with a counter of its own
@@ -83,6 +83,7 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
 
     Each table is led by another two blocks of the fingerprint, and those are its join
     key. A pair is kept in the first table where its keys agree only, so none comes twice.
+    Neither side is broadcast: Spark would judge its size before it is repeated for every table.
     """
     masks = F.array(*[F.struct(F.lit(i).alias("table"), F.lit(hi).alias("hi"), F.lit(lo).alias("lo"))
                       for i, (hi, lo) in enumerate(block_tables(radius))])
@@ -97,7 +98,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
         return ((F.col("query.hi").bitwiseXOR(F.col("found.hi")).bitwiseAND(m["hi"]) == 0)
                 & (F.col("query.lo").bitwiseXOR(F.col("found.lo")).bitwiseAND(m["lo"]) == 0))
 
-    pairs = tables(queries, "query").join(tables(fingerprints, "found").drop("table"), "key").where(distance("query", "found") <= radius)
+    pairs = (tables(queries, "query").join(unbounded(tables(fingerprints, "found").drop("table")), "key")
+             .where(distance("query", "found") <= radius))
     return pairs.where(F.filter(masks, agree)[0]["table"] == F.col("table")).select("query", "found")
 
 
@@ -154,15 +156,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def of(doc_id: str, key: str, name: str) -> tuple[DataFrame, Column]:
         side = own.select(F.col("doc_id").alias(f"{name}_id"), F.col("key").alias(f"{name}_key"), F.col("fp").alias(name))
-        return side, F.col(doc_id).eqNullSafe(F.col(f"{name}_id")) & (F.col(key) == F.col(f"{name}_key"))
+        return unbounded(side), F.col(doc_id).eqNullSafe(F.col(f"{name}_id")) & (F.col(key) == F.col(f"{name}_key"))
 
     rows = (found.where("edited_sha256 is not null").withColumnRenamed("fp", "edited_fp")
             .join(*of("doc_id", "key", "fp")).join(*of("next_id", "next_key", "next_fp")))
     asked = F.col("doc_id") % 20 == 0
     sizes = own.groupBy("fp").agg(F.count("*").alias("n"))
-    near = (within_radius(own.where(asked), own).join(sizes, F.col("found") == F.col("fp"))
+    near = (within_radius(own.where(asked), own).join(unbounded(sizes), F.col("found") == F.col("fp"))
             .groupBy("query").agg(F.sum("n").alias("n_all")))
-    return (rows.join(near, asked & (F.col("fp") == F.col("query")), "left")
+    return (rows.join(unbounded(near), asked & (F.col("fp") == F.col("query")), "left")
             .select("doc_id", "n_chars", "edited_sha256", as_text("fp").alias("fingerprint"),
                     as_text("edited_fp").alias("edited_fingerprint"), likeness("fp", "edited_fp").alias("near_edited"),
                     likeness("fp", "next_fp").alias("near_next"), (F.col("n_all") - 1).alias("n_near")))

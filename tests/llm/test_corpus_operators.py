@@ -289,3 +289,10 @@ def test_filter_of_keys_loses_none_and_passes_few_others(spark):
     marked = corpus.may_be_among(rows, rows.where("key % 4 = 0"), "key").collect()
     assert len(marked) == 20_000 and all(r.maybe for r in marked if r.key % 4 == 0)
     assert sum(r.maybe for r in marked) < 5_050
+
+
+def test_fingerprint_tables_never_pass_through_the_driver(spark, tmp_path):
+    spark.createDataFrame([(i, f"text number {i}") for i in range(41)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = fingerprints.document_fingerprints(spark, str(tmp_path))
+    assert sorted(r.doc_id for r in found.collect() if r.n_near is not None) == [0, 20, 40]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
