@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geotally.functions import geometry as G
 from geotally.functions.jvm import ensure_functions
+from geotally.operators.joins import unbounded
 from geotally.operators.spatial import choose_grid, pairs_within, polygon_pairs
 from geotally.session import saved
 
@@ -20,7 +21,9 @@ JOINED = 8  # tiles along each side of the next larger tile
 def overlaps(layer: DataFrame, key: str = "gid") -> DataFrame:
     """``<key>, other_<key>, geom``: the region that two areas have in common, once for each pair."""
     pairs = pairs_within(layer.select(key, "geom"), key)
-    return pairs.select(key, f"other_{key}", G.intersection("geom", "other_geom").alias("geom")).where(F.size("geom") > 0)
+    # Exploded, or the filter would move into the join and intersect every pair there a second time.
+    shared = F.explode(F.array(G.intersection("geom", "other_geom")))
+    return pairs.select(key, f"other_{key}", shared.alias("geom")).where(F.size("geom") > 0)
 
 
 def _corners(width: float) -> list[Column]:
@@ -54,7 +57,7 @@ def gaps(layer: DataFrame, regions: DataFrame, key: str = "gid", tile: float | N
              .select(key, "_i", "_j", G.rectangle(*_corners(width)).alias("_tile")))
     near = (polygon_pairs(tiles, areas, left_geom="_tile", right_geom="_area")
             .groupBy(key, "_i", "_j").agg(F.collect_list("_area").alias("_areas")))
-    filled = tiles.repartition(key, "_i", "_j").join(near, [key, "_i", "_j"], "left").join(regions.select(key, "geom"), key)
+    filled = tiles.repartition(key, "_i", "_j").join(unbounded(near), [key, "_i", "_j"], "left").join(regions.select(key, "geom"), key)
     pieces = _polygons(filled, key, G.intersection(G.difference("geom", G.union("_areas")), "_tile"))
 
     finished = []

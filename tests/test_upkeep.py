@@ -6,9 +6,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from geotally.operators.coverage import gaps
+from geotally.operators.coverage import gaps, overlaps
 from geotally.plans.upkeep import compare_releases, layer_gaps_and_overlaps, tiling_faults
 from tests import brute
+from tests.plans import plan
 from tests.shapes import GEOM, area, box, closed, layer
 
 
@@ -61,3 +62,10 @@ def test_releases_match_by_code_then_by_covered_points(spark):
         ("same", "same", "same", 0), ("moved", "moved", "reshaped", 4), ("a", "c", "renamed", 0), ("b", "c", "renamed", 0),
         ("gone", None, "removed", 9), (None, "holed", "added", 8), (None, "twin", "added", 1), ("void", "nothing", "renamed", 0),
         (None, None, "removed", 1)])
+
+
+def test_shapes_and_cells_never_pass_through_the_driver(spark, tmp_path):
+    layer(spark, {1: [[box(0, 0, 2, 2)]], 2: [[box(1, 1, 2, 2)]], 3: [[box(3, 1)]]}).write.parquet(f"{tmp_path}/areas")
+    found = overlaps(spark.read.parquet(f"{tmp_path}/areas"))
+    assert [(r.gid, r.other_gid, area(r.geom)) for r in found.collect()] == [(1, 2, 1)]
+    assert "Broadcast" not in plan(found)
