@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from geotally.operators.spatial import Grid, choose_grid, intersecting_pairs, locate_points, shape_boxes, shared_areas
 
 from . import brute
+from .plans import plan as planned
 
 
 def rect(x, y, w, h):
@@ -108,3 +109,11 @@ def test_jobs_over_whole_tables_plan_no_pairwise_join(spark, small):
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+
+
+def test_points_stream_past_a_large_layer_unsorted(spark, tmp_path):
+    spark.createDataFrame([(i, rect(float(i), 0.0, 1.0, 1.0)) for i in range(4100)], f"aid int, geom {GEOM}").write.parquet(f"{tmp_path}/areas")
+    pts = spark.createDataFrame([(7.5, 0.5)] * 50 + [(4099.5, 0.5), (3.0, 0.5)], "x double, y double")
+    found = locate_points(pts, spark.read.parquet(f"{tmp_path}/areas"))
+    assert sorted(r.aid for r in found.collect()) == [7] * 50 + [4099]
+    assert "Sort" not in planned(found) and "Broadcast" not in planned(found)
