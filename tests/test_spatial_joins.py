@@ -117,3 +117,15 @@ def test_points_stream_past_a_large_layer_unsorted(spark, tmp_path):
     found = locate_points(pts, spark.read.parquet(f"{tmp_path}/areas"))
     assert sorted(r.aid for r in found.collect()) == [7] * 50 + [4099]
     assert "Sort" not in planned(found) and "Broadcast" not in planned(found)
+
+
+def test_cases_on_a_border_are_not_grouped_row_by_row(spark, tmp_path):
+    from geotally.plans import evictions
+
+    spark.createDataFrame([(i, rect(float(i), 0.0, 1.0, 1.0)) for i in range(2)], f"gid long, geom {GEOM}").write.parquet(f"{tmp_path}/block_groups.parquet")
+    # Cases made up for the test.
+    rows = [("a", None, [1.0, 0.5])] * 3 + [("b", None, [-0.0, 0.5]), ("c", None, [0.5, 0.5]), ("d", None, None)]
+    spark.createDataFrame(rows, "case_no string, filing_date date, defendant_address_point array<double>").write.parquet(f"{tmp_path}/eviction_cases.parquet")
+    found = evictions.cases_on_borders(spark, str(tmp_path))
+    assert sorted((r.case_no, r.n_touching) for r in found.collect()) == [("a", 2)] * 3 + [("b", 1)]
+    assert not any("Aggregate" in line and "case_no" in line for line in planned(found).splitlines())
