@@ -10,6 +10,7 @@ from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import census as C
 from geotally.operators import events as E
+from geotally.operators.joins import unbounded
 from geotally.operators.regions import merge_small_areas
 from geotally.operators.spatial import locate_points, neighbours, shared_areas
 from geotally.plans.addresses import address_key
@@ -77,10 +78,10 @@ def apportioned_filing_rates(spark: SparkSession, tables_dir: str, first_year: i
     keys = ["layer", "gid"]
     areas = (t.council_districts.select(F.lit("council_districts").alias("layer"), "gid", "geom")
              .union(t.zip_areas.select(F.lit("zip_areas"), "gid", "geom")))
-    shares = shared_out(areas, t.block_groups.select("gid", "geom").join(block_group_renters(t), "gid"), "renters", keys)
+    shares = shared_out(areas, t.block_groups.select("gid", "geom").join(unbounded(block_group_renters(t)), "gid"), "renters", keys)
     counts = E.counts_per_area_year(areas, t.eviction_cases, keys=keys, first_year=first_year, last_year=last_year)
     rate = F.when((F.col("n_filings") == 0) | (F.col("renters") == 0), 0.0).otherwise(100 * F.col("n_filings") / F.col("renters"))
-    return counts.join(shares, keys, "left").select(
+    return counts.join(unbounded(shares), keys, "left").select(
         *keys, F.col("filing_year").cast("int").alias("filing_year"), "n_filings", F.col("renters").cast("double").alias("renters"), rate.alias("filing_rate"))
 
 
