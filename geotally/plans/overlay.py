@@ -15,6 +15,7 @@ from geotally.functions import rates as R
 from geotally.functions.jvm import ensure_functions
 from geotally.operators import census as C
 from geotally.operators import keys as K
+from geotally.operators.joins import unbounded
 from geotally.operators.spatial import intersecting_pairs, shared_areas
 from geotally.plans.publish import publish
 from geotally.sources import geojson as J
@@ -121,7 +122,7 @@ def zip_block_group_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame
 def within_districts(t: Tables, min_pct: float = 20.0) -> DataFrame:
     """Block groups more than ``min_pct`` percent inside at least one district, each once."""
     shares = overlap_shares(_bg(t), _districts(t)).where(F.col("pct") > F.lit(float(min_pct)))
-    return t.block_groups.join(shares.select(F.col("bg_gid").alias("gid")), "gid", "left_semi")
+    return t.block_groups.join(unbounded(shares.select(F.col("bg_gid").alias("gid"))), "gid", "left_semi")
 
 
 def block_groups_by_district(spark: SparkSession, tables_dir: str, min_pct: float = 20.0,
@@ -206,7 +207,7 @@ def block_groups_by_zip(spark: SparkSession, tables_dir: str, list_name: str = "
     zips = K.filter_by_keys(t.zip_areas, "zcta5ce20", _zip_keys(t, list_name))
     z = zips.select(F.col("gid").alias("zip_gid"), F.col("geom").alias("z_geom"))
     pairs = intersecting_pairs(_bg(t), z, left_geom="bg_geom", right_geom="z_geom")
-    chosen = t.block_groups.join(pairs.select(F.col("bg_gid").alias("gid")), "gid", "left_semi")
+    chosen = t.block_groups.join(unbounded(pairs.select(F.col("bg_gid").alias("gid"))), "gid", "left_semi")
     rows = chosen.select(
         F.col("gid").cast("string").alias("id"),
         F.col("namelsad").alias("name"),
