@@ -41,3 +41,16 @@ def test_late_and_repeated_records_across_restarts(spark, tmp_path):
                 (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
         start_filing_bursts(case_stream(spark, source), output, checkpoint).awaitTermination()
         assert sorted(map(tuple, read_bursts(spark, output).collect())) == bursts_by_hand(seen) != []
+
+
+def test_late_days_of_known_cases_need_no_state_in_memory(spark, tmp_path):
+    source, output, checkpoint = (str(tmp_path / name) for name in ("source", "output", "checkpoint"))
+    rows = []
+    for days in ((1, 15, 15), (8, 15, 28)):
+        batch = [(f"c{i}", dt.date(2020, 1, day), "1 Elm St", None, None) for i in range(5) for day in days]
+        spark.createDataFrame(batch, RAW_CASE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        rows += batch
+    query = start_filing_bursts(case_stream(spark, source), output, checkpoint)
+    query.awaitTermination()
+    assert sorted(map(tuple, read_bursts(spark, output).collect())) == bursts_by_hand(rows) != []
+    assert not query.lastProgress["stateOperators"]
