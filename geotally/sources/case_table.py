@@ -3,7 +3,7 @@
 Layout under the table folder::
 
     parts/<id>/year=<y>/...   immutable Parquet data, one folder per filing year
-    batches/<id>/...          the collapsed rows of a merged batch
+    batches/<id>/...          the collapsed rows of a merged or pending batch
     manifests/<n>.json        version n: the part folder of each year and the batches applied
 
 A merge rewrites only the filing years it touches, then commits a new manifest
@@ -13,6 +13,8 @@ number is the current version. Readers see the old version until that rename,
 so a failed merge leaves the table as it was, and a rename that finds the
 number taken (a concurrent writer) fails instead of overwriting. Nothing is
 ever deleted.
+A stream appends instead: its batches are listed in the manifest as pending, reads
+fold them in, and they are merged into the years ever more rarely as the table grows.
 Batch ids recorded in the manifest make re-applying a batch a no-op. The
 ``filing_year`` column is kept inside the files, so any set of part folders
 reads back with the same schema.
@@ -22,16 +24,21 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotally.operators.joins import may_be_among
+
 CASE_SCHEMA = (
     "case_no string, filing_date date, filing_year int, defendant_address string, x double, "
     "y double, point_status string, recorded_at timestamp_ntz, copies bigint"
 )
 CASE_COLUMNS = ["case_no", "filing_date", "filing_year", "defendant_address", "x", "y",
                 "point_status", "recorded_at", "copies"]
+PENDING = 32  # appended batches that may wait before the first merge into the years
 
 
 class FileStore:
@@ -102,7 +109,9 @@ class YearTable:
         return json.loads(self.fs.read_text(f"{self.root}/manifests/{v}.json"))
 
     def read(self) -> DataFrame:
-        parts = list(self.manifest()["parts"].values())
+        return self._rows(self.manifest()["parts"].values())
+
+    def _rows(self, parts: Collection[str]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in parts])
@@ -141,6 +150,42 @@ class CaseTable(YearTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, CASE_SCHEMA)
 
+    def read(self) -> DataFrame:
+        """One row per case, pending batches included. Of most cases only the number is shuffled."""
+        current = self.manifest()
+        if not current.get("pending"):
+            return self._rows(current["parts"].values())
+        layers = [current["parts"].values(), *([path] for path in current["pending"])]
+        rows = reduce(DataFrame.union, [self._rows(paths).withColumn("turn", F.lit(i)) for i, paths in enumerate(layers) if paths])
+        repeated = rows.groupBy(F.xxhash64("case_no").alias("number")).count().where("count > 1")
+        marked = may_be_among(rows.withColumn("number", F.xxhash64("case_no")), repeated, "number")
+        latest = marked.where("maybe").groupBy("case_no").agg(
+            F.max_by(F.struct(*CASE_COLUMNS[1:-1]), F.struct("recorded_at", "turn")).alias("r"), F.sum("copies").alias("copies"))
+        return marked.where("not maybe").select(*CASE_COLUMNS).union(latest.select("case_no", "r.*", "copies"))
+
+    def append(self, batch: DataFrame, batch_id: str) -> bool:
+        """``merge`` for many batches in a row: the same table, but only the batch is written.
+
+        The years are rewritten when as many batches are pending as were merged before,
+        so all rewrites together stay in proportion to the table.
+        """
+        current = self.manifest()
+        if batch_id in current["batches"]:
+            return False
+        path = f"batches/{uuid.uuid4().hex}"
+        batch.select(*CASE_COLUMNS).where(F.col("filing_year").isNotNull()).write.parquet(f"{self.root}/{path}")
+        pending, batches = [*current.get("pending", []), path], [*current["batches"], batch_id]
+        self._commit(current | {"version": current["version"] + 1, "pending": pending, "batches": batches})
+        if len(pending) >= max(PENDING, len(batches) - len(pending)):
+            self.settle()
+        return True
+
+    def settle(self) -> None:
+        """Merges the pending batches into the years' folders; the rows read stay the same."""
+        current = self.manifest()
+        if current.get("pending"):
+            self._commit({"version": current["version"] + 1, "parts": self._write_years(self.read()), "batches": current["batches"]})
+
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merges one batch of collapsed case rows (one per case_no, with ``copies``).
 
@@ -151,6 +196,7 @@ class CaseTable(YearTable):
         current = self.manifest()
         if batch_id in current["batches"]:
             return False
+        self.settle()
         base = self.read()
         # Stored once: which of several tied records a case keeps must not change between the steps below.
         stored = f"{self.root}/batches/{uuid.uuid4().hex}"

@@ -38,9 +38,10 @@ def case_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
 def start_case_ingest(stream: DataFrame, table_root: str, checkpoint: str, quarantine: str,
                       available_now: bool = True):
     """Keeps a deduplicated case table current: every micro-batch is collapsed per case
-    number and merged into the table (latest recorded_at wins, copies add up).
+    number and appended to the table (latest recorded_at wins, copies add up).
+    A batch does not rewrite the years that its late records touch.
 
-    A merge's batch id is the stream's own id, which its checkpoint keeps, and the
+    A batch's id is the stream's own id, which its checkpoint keeps, and the
     number of the micro-batch. A batch replayed after a restart is recognised and not
     applied twice, while a stream with a new checkpoint starts afresh. Rejected rows
     have a folder for each batch. The table stays readable between batches: readers
@@ -54,7 +55,7 @@ def start_case_ingest(stream: DataFrame, table_root: str, checkpoint: str, quara
         stream_id = json.loads(store.read_text(f"{checkpoint.rstrip('/')}/metadata"))["id"]
         good, bad = split_quarantine(batch)
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={stream_id}-{epoch_id}")
-        table.merge(collapse_cases(good), f"{stream_id}-{epoch_id}")
+        table.append(collapse_cases(good), f"{stream_id}-{epoch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

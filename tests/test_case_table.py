@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from geotally.plans import cases
+from geotally.sources import case_table
 from geotally.sources.case_table import CaseTable
 from geotally.streaming import cases as streams
 
@@ -64,3 +65,14 @@ def test_large_counts_round_exactly(spark):
 
     row = spark.range(1).select(filing_rate_whole(F.lit(15_000), F.lit(3_000_001)).alias("r")).first()
     assert row.r == 0
+
+
+def test_appended_batches_rewrite_no_year_and_read_like_merged_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(case_table, "PENDING", 3)
+    table = CaseTable(spark, str(tmp_path / "cases"))
+    batches = [[("a", 2019, 5), ("b", 2019, 5), ("c", 2019, 5)], [("a", 2020, 5), ("b", 2020, 4)], [("c", 2021, 6)], [("a", 2022, 5), ("d", 2019, 1)]]
+    for i, rows in enumerate(batches):
+        batch = cases.collapse_cases(raw(spark, [(no, dt.date(year, 1, 1), day) for no, year, day in rows]))
+        assert table.append(batch, f"batch-{i}") and not table.append(batch, f"batch-{i}")
+        assert len(list(tmp_path.glob("cases/parts/*"))) == (i >= 2)
+    assert {r.case_no: (r.filing_year, r.copies) for r in table.read().collect()} == {"a": (2022, 3), "b": (2019, 2), "c": (2021, 2), "d": (2019, 1)}
