@@ -20,6 +20,10 @@ sum over the largest coordinates of two tree nodes bounds all their pairs at onc
 5. Surviving pairs meet the same bound over 65,536 groups, and what is left is confirmed
    on the full sets of 64-bit shingle hashes. Groups and counters do not change the result.
 
+A point says little about a long text: with thousands of shingles, any two of one length pass.
+So steps 3 and 4 also compare the parities of counts over more groups than the set has shingles.
+Every group whose parity differs holds a shingle that only one of the two sets has.
+
 Null and empty texts and null ids are linked with nothing. Rows that repeat an id go by
 their own texts. A text with fewer words than a shingle is one shingle.
 """
@@ -44,13 +48,42 @@ COUNTERS = 1 << 18  # shared counters of busy shingles; they settle an order, no
 LEAF = 64           # documents in a leaf of a tree
 
 
+def parities(runs: np.ndarray) -> bytes:
+    """One bit for each group: whether it holds an odd number of shingles. Groups are a power of two, more than the shingles."""
+    groups = max(256, 1 << len(runs).bit_length())
+    return np.packbits(np.bincount((runs >> np.uint64(24)) % np.uint64(groups), minlength=groups) & 1).tobytes()
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """How many shingles at least belong to just one of two sets, by their parities. The longer is folded onto the shorter."""
+    size = min(len(a), len(b))
+    differing = 0
+    for bits in (a, b):
+        for at in range(0, len(bits), size):
+            differing ^= int.from_bytes(bits[at: at + size], "little")
+    return differing.bit_count()
+
+
+def close_enough(percent: int, n_a: int, n_b: int, a: bytes, b: bytes) -> bool:
+    return (100 + percent) * least_apart(a, b) <= (100 - percent) * (n_a + n_b)
+
+
+def by_parities(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sizes and parities allow a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [close_enough(percent, *row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+    return pairs.select("a", "b", "n_a", "n_b", "odd_a", "odd_b").mapInArrow(run, "a long, b long")
+
+
 def points(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_shingles, digest, key, point`` for each row; for each task one more row with its ``busy`` counters."""
+    """``doc_id, n_shingles, digest, key, point, odd`` for each row; for each task one more row with its ``busy`` counters."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         busy = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "n_shingles", "digest", "key", "point", "busy"]
+        names = ["doc_id", "n_shingles", "digest", "key", "point", "odd", "busy"]
         for batch in batches:
-            n, digests, keys, groups = [], [], [], []
+            n, digests, keys, groups, odd = [], [], [], [], []
             for text in batch[1]:
                 runs = shingles(text.as_py(), size)
                 busy[runs & np.uint64(COUNTERS - 1)] += 1
@@ -59,14 +92,15 @@ def points(docs: DataFrame, size: int) -> DataFrame:
                 digests.append(digest)
                 keys.append(int.from_bytes(digest[:8], signed=True) if digest else None)
                 groups.append(np.bincount((runs >> np.uint64(32)) % np.uint64(GROUPS), minlength=GROUPS) if digest else None)
+                odd.append(parities(runs) if digest else None)
             none = pa.nulls(len(batch), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.int64()),
-                 pa.array(groups, pa.list_(pa.int32())), none], names=names)
-        one = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int32()))]
+                 pa.array(groups, pa.list_(pa.int32())), pa.array(odd, pa.binary()), none], names=names)
+        one = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.binary())]
         yield pa.RecordBatch.from_arrays([*one, pa.array([busy], pa.list_(pa.int64()))], names=names)
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).mapInArrow(
-        run, "doc_id long, n_shingles long, digest binary, key long, point array<int>, busy array<long>")
+        run, "doc_id long, n_shingles long, digest binary, key long, point array<int>, odd binary, busy array<long>")
 
 
 def least_busy(docs: DataFrame, size: int, percent: int, busy: np.ndarray) -> DataFrame:
@@ -115,7 +149,7 @@ def most_shared(a: str, b: str) -> Column:
 
 
 def pairs_of_leaves(percent: int):
-    """Compares all documents of two leaves by their points."""
+    """Compares all documents of two leaves by their points, then by their parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty((0, 2), np.int64)]
@@ -125,6 +159,9 @@ def pairs_of_leaves(percent: int):
                      x.values.field("point").flatten().to_numpy().reshape(-1, GROUPS)) for x in (left, right))
                 most = np.stack([np.minimum(p, p_b).sum(axis=1) for p in p_a])
                 near = ((100 + percent) * most >= percent * (n_a[:, None] + n_b)) & (comp_a[:, None] != comp_b)
+                odd_a, odd_b = (x.values.field("odd").to_pylist() for x in (left, right))
+                for i, j in np.argwhere(near).tolist():
+                    near[i, j] = close_enough(percent, int(n_a[i]), int(n_b[j]), odd_a[i], odd_b[j])
                 i, j = np.nonzero(near)
                 found.append(np.stack([np.minimum(a[i], b[j]), np.maximum(a[i], b[j])], axis=1))
             pairs = np.unique(np.concatenate(found), axis=0)
@@ -141,9 +178,9 @@ def different_trees(trees: DataFrame) -> DataFrame:
 
 
 def across_components(trees: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of different components that the bound allows, from rows ``shingle, id, component`` and ``id, n, point``."""
+    """Pairs ``a, b`` of different components that the bound allows, from rows ``shingle, id, component`` and ``id, n, point, odd``."""
     order = Window.partitionBy("shingle").orderBy("n", "component", "id")
-    member = F.struct("id", "component", "n", "point")
+    member = F.struct("id", "component", "n", "point", "odd")
     mixed = trees.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     leaves = (trees.join(unbounded(mixed.select("shingle")), "shingle", "left_semi").join(points, "id").withColumn("leaf", F.floor((F.row_number().over(order) - 1) / LEAF))
               .groupBy("shingle", "leaf").agg(
@@ -151,11 +188,14 @@ def across_components(trees: DataFrame, points: DataFrame, percent: int) -> Data
                   F.min("component").alias("low"), F.max("component").alias("high"),
                   F.array(*[F.max(F.get("point", F.lit(i))) for i in range(GROUPS)]).alias("box")))
     leaves = milestone(leaves, "leaves")
-    side = lambda x: unbounded(leaves.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in leaves.columns if c != "shingle"]))
-    return (side("a").join(side("b"), "shingle").where("leaf_a <= leaf_b and (low_a <> high_b or high_a <> low_b)")
+    side = lambda rows, x: unbounded(rows.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in leaves.columns if c != "shingle"]))
+    # A leaf meets itself where it is read. Only full leaves have others after them, so small trees are not shuffled.
+    within = leaves.where("low <> high").select("members", "members").toDF("members_a", "members_b")
+    return (side(leaves.where(F.size("members") == LEAF), "a").join(side(leaves.where("leaf > 0"), "b"), "shingle")
+            .where("leaf_a < leaf_b and (low_a <> high_b or high_a <> low_b)")
             .where(100 * F.col("most_a") >= percent * F.col("least_b"))
             .where((100 + percent) * most_shared("box_a", "box_b") >= percent * (F.col("least_a") + F.col("least_b")))
-            .select("members_a", "members_b").mapInArrow(pairs_of_leaves(percent), "a long, b long").distinct())
+            .select("members_a", "members_b").union(within).mapInArrow(pairs_of_leaves(percent), "a long, b long").distinct())
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -174,7 +214,8 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
 
     usable = rows.where("doc_id is not null and key is not null")
     sets = milestone(usable.groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("key").alias("key"), F.first("n_shingles").alias("n"), F.first("point").alias("point")), "sets")
+        F.min("doc_id").alias("id"), F.first("key").alias("key"), F.first("n_shingles").alias("n"), F.first("point").alias("point"),
+        F.first("odd").alias("odd")), "sets")
     trees = milestone(least_busy(docs, shingle, percent, busy).repartition("shingle").sortWithinPartitions("shingle", "key")
                    .mapInArrow(shared_only, "shingle long, key long"), "trees")
     central = trees.groupBy("key").agg(F.count("*").alias("shared")).join(unbounded(sets.select("key", "id", "n")), "key")
@@ -184,6 +225,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
     # Each document with the centre of its trees, where sizes and points allow a link.
     centres = trees.groupBy("shingle").agg(F.max_by("id", F.struct("share", "key")).alias("a"))
     spokes = milestone(trees.join(unbounded(centres), "shingle").where("a <> id").select("a", F.col("id").alias("b")).distinct(), "spokes")
+    spokes = milestone(by_parities(attached(spokes, sets.select("id", "n", "odd")), percent), "near-spokes")
     pairs = milestone(attached(spokes, sets.select("id", "n", "point"))
                    .where((100 + percent) * most_shared("point_a", "point_b") >= percent * (F.col("n_a") + F.col("n_b")))
                    .select("a", "b"), "pairs")
@@ -202,7 +244,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, similarity: float = 0.8
 
     found = connected_components(confirmed(pairs))
     members = trees.join(unbounded(found), "id", "left").select("shingle", "id", F.coalesce("component", "id").alias("component"))
-    points_in_trees = may_be_among(sets.select("id", "n", "point"), trees, "id").where("maybe").drop("maybe")
+    points_in_trees = may_be_among(sets.select("id", "n", "point", "odd"), trees, "id").where("maybe").drop("maybe")
     apart = milestone(across_components(members, unbounded(points_in_trees), percent), "apart")
     found = connected_components(confirmed(apart).union(found))
 

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from geotally.llm.count_tree import similar_documents
+from geotally.llm.count_tree import across_components, least_apart, parities, points, similar_documents
 
 
 def shingle_set(text: str | None, size: int) -> frozenset[str]:
@@ -65,3 +66,18 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     found = sorted((r.doc_id or 0, r.component_id) for r in similar_documents(docs).collect())
     assert found == [(0, None), (2, 2), (4, 2), (4, 4), (9, 4), (9, 4)]
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_long_unrelated_texts_in_one_tree_make_no_pairs(spark):
+    texts = [" ".join(f"t{i}w{k}" for k in range(9000)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    sets = points(docs, 5).where("busy is null").withColumnsRenamed({"doc_id": "id", "n_shingles": "n"})
+    trees = spark.range(13).selectExpr("0L as shingle", "id", "id as component")
+    assert [tuple(r) for r in across_components(trees, sets, 80).collect()] == [(0, 12)]
+
+
+def test_parities_never_overstate_a_difference():
+    runs = np.random.default_rng(1).integers(0, 2**64, 5000, dtype=np.uint64)
+    for start, n_a, n_b in ((0, 1, 1), (0, 255, 256), (3, 500, 520), (100, 1000, 4200), (40, 4000, 4100)):
+        a, b = runs[:n_a], runs[start: start + n_b]
+        assert least_apart(parities(a), parities(b)) <= len(np.setxor1d(a, b))
