@@ -10,6 +10,7 @@ import os
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,10 @@ from geotally.session import fresh_output_dir
 from geotally.sources.shapefile import list_shapefiles, read_shapefile
 
 METADATA = ".shp.iso.xml"
-FEATURES = "layer string, gid long, code string, source_srid int, srid int, area double"
+# Arrow tables reach Spark as they are; lists of rows would start more Python workers on every executor.
+FEATURES = pa.schema({"layer": pa.string(), "gid": pa.int64(), "code": pa.string(), "source_srid": pa.int32(), "srid": pa.int32(),
+                      "area": pa.float64()})
+REJECTED = pa.schema({"layer": pa.string(), "srid": pa.int32(), "reason": pa.string()})
 
 
 def documented_srids(spark: SparkSession, path: str) -> dict[str, int | None]:
@@ -47,12 +51,12 @@ def load_shapefile_folder(spark: SparkSession, path: str, codes: Mapping[str, st
         name = os.path.basename(file)[: -len(".shp")]
         srid = srids.get(name)
         if srid not in IDENTITY_SOURCES:
-            rejected.append((name, srid, "no srid in its metadata" if srid is None else "unsupported srid"))
+            rejected.append({"layer": name, "srid": srid, "reason": "no srid in its metadata" if srid is None else "unsupported srid"})
             continue
         layer = read_shapefile(spark, file, srid=TARGET_SRID).drop("layer")
         stored = spark.read.parquet(store_layer(layer, f"{out}/stored/{name}", mode="overwrite"))
         code = F.col(codes[name]).cast("string") if name in codes else F.lit(None).cast("string")
         area = F.when(F.size("geom") > 0, G.area("geom"))
         loaded.append(stored.select(F.lit(name).alias("layer"), "gid", code.alias("code"), F.lit(srid).alias("source_srid"), "srid", area.alias("area")))
-    spark.createDataFrame(rejected, "layer string, srid int, reason string").write.mode("overwrite").parquet(f"{out}/rejected")
-    return reduce(DataFrame.unionByName, loaded, spark.createDataFrame([], FEATURES))
+    spark.createDataFrame(pa.Table.from_pylist(rejected, REJECTED)).write.mode("overwrite").parquet(f"{out}/rejected")
+    return reduce(DataFrame.unionByName, loaded, spark.createDataFrame(FEATURES.empty_table()))

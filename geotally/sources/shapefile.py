@@ -8,10 +8,11 @@ rings with the shell first, vertices, ``[x, y]``).
 
 The work is split by record ranges read from the ``.shx`` index, so a large
 file is read by many tasks at once; the driver only lists the files, reads one
-``.dbf`` header for the schema and sizes the indexes. Each task reads its slice
-of the ``.shx``, the matching byte ranges of the ``.shp`` and the fixed-length
-``.dbf`` records, and yields Arrow batches. Files are opened through Arrow's
-file systems, so local, HDFS and object-store paths work alike.
+``.dbf`` header for the schema and sizes the files. Each task reads its slice
+of the ``.shx``, then the matching byte ranges of the ``.shp`` and the fixed-length
+``.dbf`` records, one small Arrow batch at a time. Its memory therefore follows
+the largest record, not the file. Files are opened through Arrow's file systems,
+so local, HDFS and object-store paths work alike.
 
 Record rules:
 
@@ -33,6 +34,7 @@ import datetime as dt
 import os
 import struct
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,9 @@ NULL_SHAPE = 0
 POLYGON_TYPES = (5, 15, 25)  # Polygon, PolygonZ, PolygonM
 
 DEFAULT_RECORDS_PER_SPLIT = 50_000
-MAX_READ_BYTES = 8 << 20
+MIN_SPLIT_BYTES = 512 << 10
+MAX_SPLIT_BYTES = 64 << 20
+MAX_READ_BYTES = 512 << 10  # of shapes and attributes in one batch; a larger record is a batch of its own
 
 _POLY_ARROW = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 
@@ -61,10 +65,12 @@ def read_shapefile(spark: SparkSession, path: str, *, encoding: str | None = Non
     """Reads a shapefile or a folder of shapefiles as a layer DataFrame.
 
     ``srid`` adds an ``srid`` column with that code (shapefiles carry their
-    reference system only as ``.prj`` text, which is not parsed).
+    reference system only as ``.prj`` text, which is not parsed). A task reads at most
+    ``records_per_split`` records, and fewer where they are large or cores would stay idle.
     """
     spark.dataSource.register(ShapefileDataSource)
-    reader = spark.read.format(ShapefileDataSource.name()).option("recordsPerSplit", str(records_per_split))
+    reader = spark.read.format(ShapefileDataSource.name()).options(
+        recordsPerSplit=str(records_per_split), parallelism=str(spark.sparkContext.defaultParallelism))
     if encoding:
         reader = reader.option("encoding", encoding)
     df = reader.load(path)
@@ -212,7 +218,7 @@ def _ring_holds(ring: np.ndarray, px: float, py: float) -> bool:
     return bool(np.count_nonzero(crosses & (px < at)) % 2)
 
 
-def polygon_rings(parts: np.ndarray, points: np.ndarray) -> list:
+def _polygons(parts: np.ndarray, points: np.ndarray) -> list[list[np.ndarray]]:
     """Groups shapefile rings into polygons: shells clockwise, holes counter-clockwise."""
     bounds = list(parts) + [len(points)]
     rings = [points[bounds[i]:bounds[i + 1]] for i in range(len(parts))]
@@ -233,11 +239,16 @@ def polygon_rings(parts: np.ndarray, points: np.ndarray) -> list:
             polygons.append([h])
         else:
             polygons[best].append(h)
-    return [[ring.tolist() for ring in poly] for poly in polygons]
+    return polygons
+
+
+def polygon_rings(parts: np.ndarray, points: np.ndarray) -> list:
+    """The polygons that the rings of one shape form, as nested lists."""
+    return [[ring.tolist() for ring in poly] for poly in _polygons(parts, points)]
 
 
-def parse_shape(content: bytes) -> list | None:
-    """The geometry of one .shp record's content, or None for a null shape."""
+def parse_shape(content: bytes) -> list[list[np.ndarray]] | None:
+    """The polygons of one .shp record's content, each ring an array of vertices, or None for a null shape."""
     shape_type = struct.unpack_from("<i", content, 0)[0]
     if shape_type == NULL_SHAPE:
         return None
@@ -247,7 +258,35 @@ def parse_shape(content: bytes) -> list | None:
     parts = np.frombuffer(content, dtype="<i4", count=n_parts, offset=44)
     points = np.frombuffer(content, dtype="<f8", count=2 * n_points,
                            offset=44 + 4 * n_parts).reshape(-1, 2)
-    return polygon_rings(parts, points)
+    return _polygons(parts, points)
+
+
+def _geometry_array(shapes: list[list[list[np.ndarray]] | None]) -> pa.Array:
+    """Shapes as one Arrow column, built from their coordinates without a Python object for each vertex."""
+    polygons = [polygon for shape in shapes for polygon in shape or ()]
+    rings = [ring for polygon in polygons for ring in polygon]
+    coordinates = np.concatenate([np.empty((0, 2)), *rings]).ravel()
+
+    def offsets(lists: list) -> np.ndarray:
+        return np.cumsum([0, *map(len, lists)], dtype=np.int32)
+
+    column = pa.ListArray.from_arrays(np.arange(0, len(coordinates) + 1, 2, dtype=np.int32), coordinates)
+    for level in (rings, polygons):
+        column = pa.ListArray.from_arrays(offsets(level), column)
+    return pa.ListArray.from_arrays(offsets([shape or () for shape in shapes]), column,
+                                    mask=pa.array([shape is None for shape in shapes], pa.bool_()))
+
+
+def _batch_ranges(offsets: np.ndarray, ends: np.ndarray, record_len: int) -> Iterator[tuple[int, int]]:
+    """Ranges of records that one read of the .shp and one of the .dbf cover within ``MAX_READ_BYTES``."""
+    i = 0
+    while i < len(offsets):
+        j = i + 1
+        while (j < len(offsets) and offsets[j] >= ends[j - 1]
+               and ends[j] - offsets[i] + (j + 1 - i) * record_len <= MAX_READ_BYTES):
+            j += 1
+        yield i, j
+        i = j
 
 
 # --- the data source ---------------------------------------------------------
@@ -290,20 +329,25 @@ class ShapefileReader(DataSourceReader):
         self.path = options["path"]
         self.encoding = options.get("encoding", "utf-8")
         self.per_split = max(1, int(options.get("recordsPerSplit", DEFAULT_RECORDS_PER_SPLIT)))
+        self.parallelism = max(1, int(options.get("parallelism", 1)))
         self.schema = schema
         self.files = files
 
     def partitions(self) -> list[ShapefileSplit]:
         fs, _ = filesystem(self.path)
-        splits = []
+        sets = []
         for shp in self.files:
-            shx = _sibling(fs, shp, ".shx")
+            shx, dbf = _sibling(fs, shp, ".shx"), _sibling(fs, shp, ".dbf")
             if shx is None:
                 raise FileNotFoundError(f"{shp} has no .shx index")
-            n = (fs.get_file_info(shx).size - 100) // 8
+            size = sum(fs.get_file_info(f).size for f in (shp, dbf) if f)
+            sets.append((shp, (fs.get_file_info(shx).size - 100) // 8, size))
+        split_bytes = min(MAX_SPLIT_BYTES, max(MIN_SPLIT_BYTES, sum(size for *_, size in sets) // self.parallelism))
+        splits = []
+        for shp, n, size in sets:
+            step = max(1, min(self.per_split, n * split_bytes // max(1, size) + 1))
             layer = os.path.basename(shp)[:-4]
-            splits += [ShapefileSplit(shp, layer, s, min(s + self.per_split, n))
-                       for s in range(0, n, self.per_split)]
+            splits += [ShapefileSplit(shp, layer, s, min(s + step, n)) for s in range(0, n, step)]
         return splits
 
     def read(self, split: ShapefileSplit) -> Iterator[pa.RecordBatch]:
@@ -313,48 +357,41 @@ class ShapefileReader(DataSourceReader):
         count = split.stop - split.start
         index = np.frombuffer(_read_range(fs, shx, 100 + 8 * split.start, 8 * count), dtype=">i4")
         offsets = index[0::2].astype(np.int64) * 2
-        lengths = index[1::2].astype(np.int64) * 2
+        ends = offsets + 8 + index[1::2].astype(np.int64) * 2
 
         fields: list[DbfField] = []
-        records = b""
-        record_len = 0
+        header_len = record_len = 0
         if dbf is not None:
             _, header_len, record_len, fields = _read_dbf_header(fs, dbf)
             got = _schema_from_fields(fields)
             if got.fieldNames() != self.schema.fieldNames() or got != self.schema:
                 raise ValueError(f"{dbf} has attribute columns {got.simpleString()}, "
                                  f"expected {self.schema.simpleString()}")
-            records = _read_range(fs, dbf, header_len + split.start * record_len, count * record_len)
         elif len(self.schema.fields) != 3:
             raise ValueError(f"{split.shp} has no .dbf but the layer has attribute columns")
         encoding = _encoding(fs, split.shp, self.encoding)
         arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in self.schema.fields])
 
         numbered = any(f.name == "gid" for f in fields)
-        i = 0
-        with fs.open_input_file(split.shp) as shp:
-            while i < count:
-                # One contiguous read covers as many records as fit in MAX_READ_BYTES.
-                j = i + 1
-                while j < count and offsets[j] + 8 + lengths[j] - offsets[i] <= MAX_READ_BYTES:
-                    j += 1
+        with ExitStack() as stack:
+            shp = stack.enter_context(fs.open_input_file(split.shp))
+            table = stack.enter_context(fs.open_input_file(dbf)) if fields else None
+            for i, j in _batch_ranges(offsets, ends, record_len):
                 base = int(offsets[i])
-                chunk = shp.read_at(int(offsets[j - 1] + 8 + lengths[j - 1]) - base, base)
+                chunk = shp.read_at(int(ends[j - 1]) - base, base)
+                records = table.read_at((j - i) * record_len, header_len + (split.start + i) * record_len) if fields else b""
                 columns: dict[str, list] = {f.name: [] for f in self.schema.fields}
                 for k in range(i, j):
-                    if fields:
-                        rec = records[k * record_len:(k + 1) * record_len]
-                        if rec[:1] == b"*":
-                            continue
-                        for f in fields:
-                            columns[f.name].append(_parse_value(f, rec[f.offset:f.offset + f.width], encoding))
-                    start = int(offsets[k]) - base + 8
-                    columns["geom"].append(parse_shape(chunk[start:start + int(lengths[k])]))
+                    rec = records[(k - i) * record_len:(k - i + 1) * record_len]
+                    if rec[:1] == b"*":
+                        continue
+                    for f in fields:
+                        columns[f.name].append(_parse_value(f, rec[f.offset:f.offset + f.width], encoding))
+                    columns["geom"].append(parse_shape(chunk[int(offsets[k]) - base + 8:int(ends[k]) - base]))
                     columns["layer"].append(split.layer)
                     if not numbered:
                         columns["gid"].append(split.start + k + 1)
-                yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
-                i = j
+                yield pa.RecordBatch.from_pydict(columns | {"geom": _geometry_array(columns["geom"])}, schema=arrow_schema)
 
 
 def _arrow_type(t: DataType) -> pa.DataType:

@@ -6,10 +6,11 @@ All files here are made up for the test and written byte by byte.
 
 import datetime as dt
 import struct
+import tracemalloc
 
 import pytest
 
-from geotally.sources.shapefile import polygon_rings, read_shapefile
+from geotally.sources.shapefile import ShapefileDataSource, polygon_rings, read_shapefile
 
 # Rings as [x, y] lists, closed. Shells run clockwise, holes counter-clockwise.
 SQUARE = [[0, 0], [0, 10], [10, 10], [10, 0], [0, 0]]
@@ -231,3 +232,32 @@ def test_generated_layers_read_back_intact(spark, tmp_path):
             assert back[i].code == i - 1
 
     check()
+
+
+def _comb(teeth):
+    """A clockwise ring with two vertices for each tooth."""
+    return [[0, 0], *([x, 1 + x % 2] for x in range(2 * teeth)), [2 * teeth, 0], [0, 0]]
+
+
+@pytest.mark.parametrize("n, teeth, columns", [(150, 1000, 1), (600, 1, 60)], ids=["detailed shapes", "wide attributes"])
+def test_a_task_holds_a_small_part_of_what_it_reads(tmp_path, n, teeth, columns):
+    fields = [(f"TEXT{c}", "C", 250, 0) for c in range(columns)]
+    write_shapefile(tmp_path / "large", [[_comb(teeth)]] * n, fields, [(str(i),) * columns for i in range(n)], deleted={n // 2})
+    source = ShapefileDataSource({"path": str(tmp_path)})
+    reader = source.reader(source.schema())
+    (split,) = reader.partitions()
+    assert next(reader.read(split))["geom"][0].as_py() == [[_comb(teeth)]]
+    tracemalloc.start()
+    found = [row for batch in reader.read(split) for row in zip(batch["gid"].to_pylist(), batch["text0"].to_pylist())]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i + 1, str(i)) for i in range(n) if i != n // 2]
+    assert peak < 3 << 20
+
+
+def test_few_large_shapes_are_shared_among_tasks(spark, tmp_path):
+    write_shapefile(tmp_path / "coasts", [[_comb(1000)], None] * 60, [("NAME", "C", 4, 0)], [(str(i),) for i in range(120)])
+    layer = read_shapefile(spark, str(tmp_path))
+    assert layer.rdd.getNumPartitions() >= min(4, spark.sparkContext.defaultParallelism)
+    assert sorted((r.gid, r.name, r.geom) for r in layer.collect()) == [
+        (i + 1, str(i), None if i % 2 else [[_comb(1000)]]) for i in range(120)]
