@@ -19,12 +19,16 @@ class RangeHasher:
         self.up = self.down = np.ones(1, np.uint64)
 
     def load(self, data: np.ndarray) -> None:
-        if len(self.up) <= len(data):
-            n = max(CHUNK, len(data)) + 1
+        self.load_values(VALUES[data])
+
+    def load_values(self, values: np.ndarray) -> None:
+        """Loads 64-bit values, such as hashes of words, in the place of bytes."""
+        if len(self.up) <= len(values):
+            n = max(CHUNK, len(values)) + 1
             inverse = np.uint64(pow(int(BASE), -1, 2**64))
             self.up, self.down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, b, np.uint64)]), dtype=np.uint64)
                                   for b in (BASE, inverse))
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(VALUES[data] * self.up[: len(data)], dtype=np.uint64)])
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values * self.up[: len(values)], dtype=np.uint64)])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.down[start])

@@ -52,6 +52,7 @@ def texts():
 OPERATORS = {
     "quality": quality.judge, "keep good": quality.keep_good, "mix": mixing.mix, "copies": mixing.plan_copies,
     "redact": personal.redact, "repeats": repeated_passages.remove_repeats, "chunks": chunks.deduplicate,
+    "repeated words": lambda d: repeated_passages.remove_repeats(d, count_words=True),
     "near": near_duplicates.near_duplicates, "keep one": near_duplicates.keep_one, "licenses": licenses.scan_licenses,
     "pack": lambda d: packing.pack(d, packing.default_tokenizer()),
     "language": lambda d: language.identify(d, *language.learn(d.select("doc_id", "text", "lang"))),
@@ -111,6 +112,24 @@ def test_repeated_passages(docs, texts):
         assert bytes(r.kept) == bytes(c for i, c in enumerate(t) if i not in gone)
 
 
+def test_long_passages_of_few_bytes_are_counted_but_stay(spark, texts, tmp_path):
+    over, fifty = prose(70, 51), prose(71, 50)
+    assert len(over) < 390
+    added = [f"{prose(72, 80)} one {over} two", "three\t" + over.replace(" ", "\r\n"), over,
+             f"four {fifty} five", f"six {fifty} seven", over[:-1], over[-1] + " " + prose(73, 60)]
+    every = texts | dict(enumerate(added, 100))
+    spark.createDataFrame(list(every.items()), "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in repeated_passages.without_repeated_passages(spark, str(tmp_path)).collect()}
+    assert [(found[i].n_repeated_words, found[i].n_removed) for i in range(100, 107)] == [(51, 0)] * 3 + [(0, 0)] * 4
+
+    def covered(items, size):
+        seen = Counter(t[p:p + size] for t in items.values() for p in range(len(t) - size + 1))
+        return {i: len({p + k for p in range(len(t) - size + 1) if seen[t[p:p + size]] > 1 for k in range(size)}) for i, t in items.items()}
+
+    assert {i: r.n_repeated_words for i, r in found.items()} == covered({i: tuple(t.encode().split()) for i, t in every.items()}, 51)
+    assert {i: r.n_removed for i, r in found.items()} == covered({i: t.encode() for i, t in every.items()}, 400)
+
+
 def test_chunks_keep_one_copy(docs):
     found = {r.doc_id: r for r in chunks.deduplicate(docs).collect()}
     assert found[0].n_removed == 0 and found[0].n_repeated > 0
